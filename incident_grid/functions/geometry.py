@@ -205,6 +205,32 @@ def geometries_touch(a: Column | str, b: Column | str, tol: float = 0.0) -> Colu
     return edge_hit | a_in_b | b_in_a
 
 
+def segment_meets_box(e: Column, X0: Column, Y0: Column, X1: Column, Y1: Column) -> Column:
+    """A closed segment shares a point with the closed axis-aligned box.
+
+    Separating-axis test: the two bounding boxes overlap, and the box's
+    corners do not all lie strictly on one side of the segment's line.
+    """
+    boxes = ((F.least(e["x0"], e["x1"]) <= X1) & (F.greatest(e["x0"], e["x1"]) >= X0)
+             & (F.least(e["y0"], e["y1"]) <= Y1) & (F.greatest(e["y0"], e["y1"]) >= Y0))
+    d = [_orient(e["x0"], e["y0"], e["x1"], e["y1"], cx, cy)
+         for cx, cy in ((X0, Y0), (X0, Y1), (X1, Y0), (X1, Y1))]
+    all_pos = (d[0] > 0) & (d[1] > 0) & (d[2] > 0) & (d[3] > 0)
+    all_neg = (d[0] < 0) & (d[1] < 0) & (d[2] < 0) & (d[3] < 0)
+    return boxes & ~all_pos & ~all_neg
+
+
+def box_touches(g: Column | str, X0: Column, Y0: Column, X1: Column, Y1: Column) -> Column:
+    """A geometry shares a point with the closed box [X0, X1] x [Y0, Y1].
+
+    Either an edge of the geometry meets the box, or the box lies wholly
+    inside a polygon (then its corner is inside).
+    """
+    g = col_of(g)
+    return (F.exists(edges(g), lambda e: segment_meets_box(e, X0, Y0, X1, Y1))
+            | point_in_polygon(X0, Y0, g))
+
+
 def _clip_m(ya: Column, yb: Column, c: Column) -> Column:
     """Mean over an edge's x-span of max(y - c, 0), for y linear from ya to yb."""
     hi = F.greatest(ya, yb)

@@ -252,5 +252,6 @@ def cells_touching(areas_bng: DataFrame, spec: GridSpec, key: str = "area_code",
                    tol: float = 1e-6) -> DataFrame:
     """(grid_index, key) for every cell whose closed square shares a point with an area."""
     cand = spec.candidate_cells(areas_bng, mode="touch")
-    square = G.rectangle(F.col("cx0"), F.col("cy0"), F.col("cx1"), F.col("cy1"))
-    return cand.filter(G.geometries_touch(square, F.col("geometry"), tol)).select("grid_index", key)
+    hit = G.box_touches("geometry", F.col("cx0") - F.lit(tol), F.col("cy0") - F.lit(tol),
+                        F.col("cx1") + F.lit(tol), F.col("cy1") + F.lit(tol))
+    return cand.filter(hit).select("grid_index", key)
