@@ -45,3 +45,23 @@ def study_grid_500(spark: SparkSession, data_dir: str) -> GridSpec:
 
 def study_grid_1000(spark: SparkSession, data_dir: str) -> GridSpec:
     return study_grid(tables(spark, data_dir).area_boundaries, CELL_SIZE, PLACE)
+
+
+_WRITTEN: dict[tuple[str, str], str] = {}
+
+
+def derived_table(spark: SparkSession, name: str, data_dir: str, build) -> DataFrame:
+    """A table derived from ``data_dir``, written once per application and then reused.
+
+    Later jobs read the written Parquet instead of recomputing its lineage,
+    which also cuts the plan at a point every executor can read back.
+    """
+    import hashlib
+    key = (spark.sparkContext.applicationId, f"{name}:{data_dir}")
+    path = _WRITTEN.get(key)
+    if path is None:
+        digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+        path = output_path(spark, f"{name}_{digest}")
+        build().write.mode("overwrite").parquet(path)
+        _WRITTEN[key] = path
+    return spark.read.parquet(path)

@@ -46,3 +46,24 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors' Python workers (once per application)."""
+    import os
+    import shutil
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import tempfile
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = shared_dir(spark)
+    # The archive is read by the driver only; a remote shared folder cannot take local writes.
+    folder = base if "://" not in base or base.startswith("file:") else tempfile.mkdtemp(prefix="pkg-")
+    target = f"{folder.removeprefix('file:')}/python-package-{uuid.uuid4().hex[:12]}"
+    archive = shutil.make_archive(target, "zip", os.path.dirname(pkg_dir), os.path.basename(pkg_dir))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
