@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from incident_grid.jobs.common import CATEGORY, PLACE, output_path, study_grid_500, tables, write_table
 from incident_grid.plans import analysis as AN
+from incident_grid.session import new_work_path
 from incident_grid.plans import census as CE
 from incident_grid.plans import panel as PA
 
@@ -59,7 +60,7 @@ def load_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the catalog table if absent, append if empty, else leave it; report which."""
     name = analysis_table_name(data_dir)
     rows = build_analysis_table(spark, data_dir)
-    return AN.load_if_empty(spark, rows, name, output_path(spark, name))
+    return AN.load_if_empty(spark, rows, name, new_work_path(spark, name))
 
 
 def analysis_source(spark: SparkSession, data_dir: str) -> DataFrame:

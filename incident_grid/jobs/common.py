@@ -39,12 +39,23 @@ def write_table(spark: SparkSession, df: DataFrame, name: str, partition_by: lis
     return out.select(*df.columns)
 
 
+_GRIDS: dict[tuple[str, str, float], GridSpec] = {}
+
+
+def _grid(spark: SparkSession, data_dir: str, size: float) -> GridSpec:
+    """The study grid of a data folder; five numbers, computed once per application."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), size)
+    if key not in _GRIDS:
+        _GRIDS[key] = study_grid(tables(spark, data_dir).area_boundaries, size, PLACE)
+    return _GRIDS[key]
+
+
 def study_grid_500(spark: SparkSession, data_dir: str) -> GridSpec:
-    return study_grid(tables(spark, data_dir).area_boundaries, SUBCELL_SIZE, PLACE)
+    return _grid(spark, data_dir, SUBCELL_SIZE)
 
 
 def study_grid_1000(spark: SparkSession, data_dir: str) -> GridSpec:
-    return study_grid(tables(spark, data_dir).area_boundaries, CELL_SIZE, PLACE)
+    return _grid(spark, data_dir, CELL_SIZE)
 
 
 _WRITTEN: dict[tuple[str, str], str] = {}

@@ -229,7 +229,7 @@ def dense_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     from incident_grid.session import ship_package
     ship_package(spark)
-    series = TS.burglary_monthly_series(tables(spark, data_dir).incidents, PLACE)
+    series = TS.burglary_monthly_series(tables(spark, data_dir).incidents, PLACE).cache()
     windows, short = FC.backtest_inputs(series)
     write_table(spark, short, "forecast_too_short")
     return write_table(spark, FC.forecast_backtest(windows), "forecast_backtest")
