@@ -117,3 +117,12 @@ def features_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def areas_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     return SP.areas_by_region(t.area_boundaries, t.admin_regions)
+
+
+def cell_month_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filtered burglaries per 500 m study cell and month, by each incident's position."""
+    from incident_grid.jobs.common import CATEGORY
+    from incident_grid.operators.cleaning import city_burglaries
+    rows = city_burglaries(tables(spark, data_dir).incidents, CATEGORY, PLACE).select(
+        "lon", "lat", F.col("month_date").alias("month"))
+    return GR.cell_month_counts(rows, study_grid_500(spark, data_dir))

@@ -255,3 +255,23 @@ def cells_touching(areas_bng: DataFrame, spec: GridSpec, key: str = "area_code",
     hit = G.box_touches("geometry", F.col("cx0") - F.lit(tol), F.col("cy0") - F.lit(tol),
                         F.col("cx1") + F.lit(tol), F.col("cy1") + F.lit(tol))
     return cand.filter(hit).select("grid_index", key)
+
+
+def cell_month_counts(points: DataFrame, spec: GridSpec, lon: str = "lon", lat: str = "lat",
+                      month: str = "month") -> DataFrame:
+    """Points per (cell, month), each placed by its own position (strictly inside a cell).
+
+    Rows are first reduced to distinct (position, month) with their counts, as
+    many reports share one snap point, so only distinct positions are
+    reprojected and a busy position never weighs on one task.
+    """
+    from incident_grid.functions.crs import transform_point
+    distinct = (points.filter(F.col(lon).isNotNull() & F.col(lat).isNotNull() & F.col(month).isNotNull())
+                .groupBy(lon, lat, month).agg(F.count(F.lit(1)).alias("_n")))
+    p = transform_point(lon, lat, 4326, 27700)
+    placed = distinct.withColumn("_p", p).withColumn("grid_index", spec.within_index(
+        F.lit("point"), F.col("_p.x"), F.col("_p.y"), F.col("_p.x"), F.col("_p.y")))
+    return (placed.filter(F.col("grid_index").isNotNull())
+            .groupBy("grid_index", F.col(month).alias("month")).agg(F.sum("_n").alias("incidents"))
+            .select("grid_index", (F.col("grid_index") / F.lit(spec.ny)).cast("int").alias("ix"),
+                    (F.col("grid_index") % F.lit(spec.ny)).cast("int").alias("iy"), "month", "incidents"))

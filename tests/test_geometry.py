@@ -181,3 +181,23 @@ def test_validity(spark):
     df = geoms(spark, bad)
     got = [r[0] for r in df.orderBy("id").select(G.validity_reason("g")).collect()]
     assert got == ["bad_ring", "bad_ring", "short_line", "non_finite", "no_vertex", None]
+
+
+def test_cell_month_counts_brute_force(spark, small_dir):
+    from incident_grid.jobs.common import study_grid_500
+    from incident_grid.operators.cleaning import city_burglaries
+    from incident_grid.operators.grid import cell_month_counts
+    spec = study_grid_500(spark, small_dir)
+    rows = city_burglaries(spark.read.parquet(f"{small_dir}/incidents.parquet")).select(
+        "lon", "lat", F.col("month_date").alias("month"))
+    got = {(r["grid_index"], r["month"]): r["incidents"] for r in cell_month_counts(rows, spec).collect()}
+    pts = rows.filter("lon is not null").select(
+        "month", crs.transform_point("lon", "lat", 4326, 27700).alias("p")).collect()
+    want = {}
+    for r in pts:
+        fx, fy = (r["p"]["x"] - spec.x0) / spec.size, (r["p"]["y"] - spec.y0) / spec.size
+        ix, iy = math.floor(fx), math.floor(fy)
+        if 0 <= ix < spec.nx and 0 <= iy < spec.ny and fx > ix and fy > iy:
+            key = (ix * spec.ny + iy, r["month"])
+            want[key] = want.get(key, 0) + 1
+    assert got == want and sum(got.values()) > 0
