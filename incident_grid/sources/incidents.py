@@ -27,6 +27,7 @@ def read_incident_csvs(spark: SparkSession, root: str) -> DataFrame:
     """Every ``.csv`` below ``root`` as rows of text columns aligned by header name."""
     schema = T.StructType([T.StructField(f"_f{i}", T.StringType()) for i in range(MAX_FIELDS)])
     raw = (spark.read.schema(schema).option("header", False).option("multiLine", True).option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").csv(root)
            .withColumn("_file", F.input_file_name()))
     return align_by_header(raw)
