@@ -7,7 +7,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incident_grid.jobs.common import CATEGORY, PLACE, output_path, study_grid_500, tables, write_table
+from incident_grid.jobs.common import (CATEGORY, PLACE, city_areas_bng, derived_table, map_features_bng,
+                                       output_path, study_grid_500, tables, write_table)
 from incident_grid.plans import analysis as AN
 from incident_grid.session import new_work_path
 from incident_grid.plans import census as CE
@@ -40,9 +41,13 @@ def outer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_area_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = tables(spark, data_dir)
-    return PA.cell_area_features(spark, t.incidents, t.area_boundaries, t.census_observations,
-                                 t.map_features, study_grid_500(spark, data_dir), CATEGORY, PLACE)
+    """Cell-area-month features, written once per application and shared by later jobs."""
+    def build():
+        t = tables(spark, data_dir)
+        return PA.cell_area_features(spark, t.incidents, t.area_boundaries, t.census_observations,
+                                     map_features_bng(spark, data_dir), study_grid_500(spark, data_dir),
+                                     CATEGORY, PLACE, city_areas_bng(spark, data_dir))
+    return derived_table(spark, "cell_area_features", data_dir, build)
 
 
 def build_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:

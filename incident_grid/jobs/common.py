@@ -76,3 +76,20 @@ def derived_table(spark: SparkSession, name: str, data_dir: str, build) -> DataF
         build().write.mode("overwrite").parquet(path)
         _WRITTEN[key] = path
     return spark.read.parquet(path)
+
+
+def map_features_bng(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unique map features reprojected to EPSG:27700 with bounds, written once per application.
+
+    Every grid job reads this table instead of reprojecting the layers again.
+    """
+    from incident_grid.operators.grid import features_bng
+    return derived_table(spark, "map_features_bng", data_dir,
+                         lambda: features_bng(tables(spark, data_dir).map_features))
+
+
+def city_areas_bng(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City area boundaries in EPSG:27700 with bounds, written once per application."""
+    from incident_grid.operators.grid import city_areas
+    return derived_table(spark, "city_areas_bng", data_dir,
+                         lambda: city_areas(tables(spark, data_dir).area_boundaries, PLACE))

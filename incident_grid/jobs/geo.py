@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from incident_grid.functions import geometry as G
 from incident_grid.functions.crs import transform_geometry
-from incident_grid.jobs.common import PLACE, study_grid_500, study_grid_1000, tables, write_table
+from incident_grid.jobs.common import (PLACE, city_areas_bng, map_features_bng, study_grid_500, study_grid_1000,
+                                       tables, write_table)
 from incident_grid.operators import grid as GR
 from incident_grid.operators import shapes as SH
 from incident_grid.operators import spatial as SP
@@ -46,13 +47,13 @@ def quad_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def within_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return GR.within_join(tables(spark, data_dir).map_features, study_grid_500(spark, data_dir))
+    return GR.within_join(map_features_bng(spark, data_dir), study_grid_500(spark, data_dir))
 
 
 def feature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature counts per 500 m study cell; the grid is also written with its squares."""
     spec = study_grid_500(spark, data_dir)
-    counts = GR.feature_grid(spark, tables(spark, data_dir).map_features, spec)
+    counts = GR.feature_grid(spark, map_features_bng(spark, data_dir), spec)
     cells = spec.cells(spark).select("grid_index", "x0", "y0", "x1", "y1")
     with_geom = counts.join(cells, "grid_index").withColumn(
         "geometry", G.rectangle(F.col("x0"), F.col("y0"), F.col("x1"), F.col("y1"))).drop("x0", "y0", "x1", "y1")
@@ -62,12 +63,12 @@ def feature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intersects_join(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = study_grid_500(spark, data_dir)
-    return GR.cells_touching(GR.city_areas(tables(spark, data_dir).area_boundaries, PLACE), spec)
+    return GR.cells_touching(city_areas_bng(spark, data_dir), spec)
 
 
 def _landuse_bng(spark: SparkSession, data_dir: str) -> DataFrame:
-    return GR.features_bng(tables(spark, data_dir).map_features, ["landuse"]).filter(
-        F.col("geometry")["kind"] == "polygon")
+    return map_features_bng(spark, data_dir).filter(
+        (F.col("layer") == "landuse") & (F.col("geometry")["kind"] == "polygon"))
 
 
 def overlay_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +84,12 @@ def class_area_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = study_grid_1000(spark, data_dir)
-    return GR.count_by_cell(spark, tables(spark, data_dir).map_features, spec)
+    return GR.count_by_cell(spark, map_features_bng(spark, data_dir), spec)
 
 
 def count_by_subcell(spark: SparkSession, data_dir: str, layer: str = "buildings") -> DataFrame:
     spec = study_grid_1000(spark, data_dir)
-    return GR.count_by_subcell(spark, tables(spark, data_dir).map_features, spec, layer)
+    return GR.count_by_subcell(spark, map_features_bng(spark, data_dir), spec, layer)
 
 
 def national_grid_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,12 +43,12 @@ CLASSIFIERS: dict[str, Callable[[int], Estimator]] = {
     # Multinomial L2 logistic regression with C = 1: regParam = 1 / n on the mean log-loss.
     "logistic": lambda n: LogisticRegression(featuresCol="fv", labelCol="label_idx", family="multinomial",
                                              regParam=1.0 / max(n, 1), elasticNetParam=0.0,
-                                             standardization=False, fitIntercept=True, maxIter=200),
+                                             standardization=False, fitIntercept=True, maxIter=100),
     "tree": lambda n: DecisionTreeClassifier(featuresCol="fv", labelCol="label_idx", impurity="gini",
-                                             maxDepth=MAX_TREE_DEPTH, maxBins=64, seed=42),
+                                             maxDepth=MAX_TREE_DEPTH, maxBins=64, seed=42, cacheNodeIds=True),
     "forest": lambda n: RandomForestClassifier(featuresCol="fv", labelCol="label_idx", impurity="gini",
                                                numTrees=100, featureSubsetStrategy="sqrt", bootstrap=True,
-                                               maxDepth=MAX_TREE_DEPTH, maxBins=64, seed=42),
+                                               maxDepth=MAX_TREE_DEPTH, maxBins=64, seed=42, cacheNodeIds=True),
 }
 
 
@@ -101,10 +101,10 @@ REGRESSORS: dict[str, Callable[[], Estimator]] = {
     "linear": lambda: LinearRegression(featuresCol="fv", labelCol="label", solver="normal", regParam=0.0,
                                        fitIntercept=True, standardization=False),
     "tree": lambda: DecisionTreeRegressor(featuresCol="fv", labelCol="label", impurity="variance",
-                                          maxDepth=MAX_TREE_DEPTH, maxBins=64, seed=42),
+                                          maxDepth=MAX_TREE_DEPTH, maxBins=64, seed=42, cacheNodeIds=True),
     "forest": lambda: RandomForestRegressor(featuresCol="fv", labelCol="label", impurity="variance",
                                             numTrees=100, featureSubsetStrategy="all", bootstrap=True,
-                                            maxDepth=MAX_TREE_DEPTH, maxBins=64, seed=42),
+                                            maxDepth=MAX_TREE_DEPTH, maxBins=64, seed=42, cacheNodeIds=True),
     "ridge": lambda: Ridge(1.0, True),
 }
 
@@ -139,7 +139,8 @@ def forest_from(p: dict) -> Estimator:
     return RandomForestRegressor(featuresCol="fv", labelCol="label", numTrees=p["n_estimators"],
                                  maxDepth=p["max_depth"] or MAX_TREE_DEPTH,
                                  minInstancesPerNode=p["min_samples_leaf"], bootstrap=p["bootstrap"],
-                                 featureSubsetStrategy="all", impurity="variance", maxBins=64, seed=42)
+                                 featureSubsetStrategy="all", impurity="variance", maxBins=64, seed=42,
+                                 cacheNodeIds=True)
 
 
 def tree_from(p: dict) -> Estimator:
@@ -148,7 +149,7 @@ def tree_from(p: dict) -> Estimator:
     return RandomForestRegressor(featuresCol="fv", labelCol="label", numTrees=1, bootstrap=False,
                                  subsamplingRate=1.0, featureSubsetStrategy=subset, impurity="variance",
                                  maxDepth=p["max_depth"] or MAX_TREE_DEPTH,
-                                 minInstancesPerNode=p["min_samples_leaf"], maxBins=64, seed=42)
+                                 minInstancesPerNode=p["min_samples_leaf"], maxBins=64, seed=42, cacheNodeIds=True)
 
 
 def ridge_from(p: dict) -> Estimator:

@@ -140,12 +140,12 @@ def assign_within(features: DataFrame, spec: GridSpec) -> DataFrame:
         F.col("geometry")["kind"], F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax")))
 
 
-def within_join(map_features: DataFrame, spec: GridSpec) -> DataFrame:
-    """Each unique feature with the study cell wholly containing it (or null)."""
-    return assign_within(features_bng(map_features), spec).select("layer", "osm_id", "grid_index")
+def within_join(feats_bng: DataFrame, spec: GridSpec) -> DataFrame:
+    """Each unique feature (EPSG:27700, with bounds) with the study cell wholly containing it, or null."""
+    return assign_within(feats_bng, spec).select("layer", "osm_id", "grid_index")
 
 
-def feature_grid(spark: SparkSession, map_features: DataFrame, spec: GridSpec,
+def feature_grid(spark: SparkSession, feats_bng: DataFrame, spec: GridSpec,
                  layers: dict[str, str] | None = None) -> DataFrame:
     """One row per cell with zero-filled counts of features wholly inside it.
 
@@ -153,7 +153,7 @@ def feature_grid(spark: SparkSession, map_features: DataFrame, spec: GridSpec,
     the counts (at most one row per cell) are joined to the generated grid.
     """
     layers = layers or FEATURE_GRID_LAYERS
-    placed = assign_within(features_bng(map_features, list(layers)), spec).filter(
+    placed = assign_within(feats_bng.filter(F.col("layer").isin(list(layers))), spec).filter(
         F.col("grid_index").isNotNull())
     counts = placed.groupBy("grid_index").pivot("layer", list(layers)).agg(F.count(F.lit(1)))
     grid = spec.cells(spark).select("grid_index", "ix", "iy")
@@ -163,14 +163,14 @@ def feature_grid(spark: SparkSession, map_features: DataFrame, spec: GridSpec,
                         for layer, name in layers.items()])
 
 
-def count_by_cell(spark: SparkSession, map_features: DataFrame, spec: GridSpec,
+def count_by_cell(spark: SparkSession, feats_bng: DataFrame, spec: GridSpec,
                   layers=("buildings", "transport", "pois"), by: str | None = None) -> DataFrame:
     """Features per (layer, cell), zero-filled over every cell of the grid.
 
     With ``by`` (for example ``'fclass'``) the counts are split by that column
     and only non-zero groups are returned.
     """
-    placed = assign_within(features_bng(map_features, list(layers)), spec).filter(
+    placed = assign_within(feats_bng.filter(F.col("layer").isin(list(layers))), spec).filter(
         F.col("grid_index").isNotNull())
     if by:
         return (placed.groupBy("layer", by, "grid_index").agg(F.count(F.lit(1)).alias("features"))
@@ -212,11 +212,11 @@ def quad_split(cells: DataFrame) -> DataFrame:
                       label.alias("label"))
 
 
-def count_by_subcell(spark: SparkSession, map_features: DataFrame, spec: GridSpec,
+def count_by_subcell(spark: SparkSession, feats_bng: DataFrame, spec: GridSpec,
                      layer: str = "buildings") -> DataFrame:
     """Features of one layer per half-size sub-cell of ``spec``, with labels."""
     sub = spec.halved()
-    placed = assign_within(features_bng(map_features, [layer]), sub).filter(F.col("grid_index").isNotNull())
+    placed = assign_within(feats_bng.filter(F.col("layer") == layer), sub).filter(F.col("grid_index").isNotNull())
     ix2 = (F.col("grid_index") / F.lit(sub.ny)).cast("long")
     iy2 = F.col("grid_index") % F.lit(sub.ny)
     counts = (placed.select(((ix2 / 2).cast("long") * F.lit(spec.ny) + (iy2 / 2).cast("long")).alias("parent_index"),

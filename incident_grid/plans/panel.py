@@ -41,12 +41,18 @@ def area_month_panel(incidents: DataFrame, area_boundaries: DataFrame, category:
 
 
 def cell_area_features(spark: SparkSession, incidents: DataFrame, area_boundaries: DataFrame,
-                       census: DataFrame, map_features: DataFrame, spec: GridSpec,
-                       category: str = "Burglary", place: str = "Hull") -> DataFrame:
-    """Panel rows joined to touching study cells, their feature counts and census categories."""
+                       census: DataFrame, feats_bng: DataFrame, spec: GridSpec,
+                       category: str = "Burglary", place: str = "Hull",
+                       areas_bng: DataFrame | None = None) -> DataFrame:
+    """Panel rows joined to touching study cells, their feature counts and census categories.
+
+    ``feats_bng`` are the unique map features in EPSG:27700 with bounds and
+    ``areas_bng`` the city areas likewise (computed here when not given).
+    """
     panel = area_month_panel(incidents, area_boundaries, category, place).drop("geometry", "name", "label")
-    touching = cells_touching(city_areas(area_boundaries, place), spec)
-    counts = feature_grid(spark, map_features, spec).select("grid_index", *COUNT_COLUMNS)
+    areas = areas_bng if areas_bng is not None else city_areas(area_boundaries, place)
+    touching = cells_touching(areas, spec)
+    counts = feature_grid(spark, feats_bng, spec).select("grid_index", *COUNT_COLUMNS)
     dominant = dominant_categories(census)
     joined = (panel.join(touching, "area_code")
               .join(counts, "grid_index")
