@@ -210,8 +210,11 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = (validate_requests(tables(spark, data_dir).model_requests)
-             .filter((F.col("route") == "predict_ml") & F.col("reason").isNull()))
+    """Score valid feature requests with the saved model; rejected ones are quarantined with their reason."""
+    checked = validate_requests(tables(spark, data_dir).model_requests).filter(F.col("route") == "predict_ml")
+    checked = write_table(spark, checked, "feature_requests_checked")
+    write_table(spark, checked.filter(F.col("reason").isNotNull()), "feature_request_quarantine")
+    valid = checked.filter(F.col("reason").isNull())
     scores = score_requests(scoring_model(spark, data_dir), valid)
     return write_table(spark, scores, "request_scores")
 

@@ -95,12 +95,12 @@ def sample_fraction(df: DataFrame, fraction: float = 0.04, seed: int = 42,
     """
     cols = df.columns
     grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m")).cache()
-    n = grouped.agg(F.sum("_m")).first()[0] or 0
-    target = round_half_even(fraction * n)
     base = F.floor(F.lit(float(fraction)) * F.col("_m")).cast("long")
     frac = F.lit(float(fraction)) * F.col("_m") - base
     with_base = grouped.withColumn("_base", base).withColumn("_frac", frac)
-    base_total = with_base.agg(F.sum("_base")).first()[0] or 0
+    totals = with_base.agg(F.sum("_m").alias("n"), F.sum("_base").alias("b")).first()
+    n, base_total = totals["n"] or 0, totals["b"] or 0
+    target = round_half_even(fraction * n)
     extra = target - base_total
     candidates = (with_base.filter(F.col("_frac") > 0)
                   .withColumn("_h", seeded_hash(seed, *[F.col(c) for c in cols]))
