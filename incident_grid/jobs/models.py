@@ -154,8 +154,11 @@ def _train_folds(spark: SparkSession, data_dir: str) -> DataFrame:
         frame_split(spark, data_dir).filter(F.col("split") == "train"), 3, 42))
 
 
-def _tune(spark: SparkSession, data_dir: str, name: str, space: dict, make) -> DataFrame:
-    results, best, refit = MO.random_search(spark, _train_folds(spark, data_dir), space, make)
+def _tune(spark: SparkSession, data_dir: str, name: str, space: dict, make, search=None) -> DataFrame:
+    if search is not None:
+        results, best, refit = search(spark, _train_folds(spark, data_dir), space)
+    else:
+        results, best, refit = MO.random_search(spark, _train_folds(spark, data_dir), space, make)
     refit.write().overwrite().save(_model_path(spark, name, data_dir))
     test = MO.with_vector(frame_split(spark, data_dir).filter(F.col("split") == "test"))
     report = ME.regression_metrics(refit.transform(test)).select("mse", "r2")
@@ -172,7 +175,7 @@ def tune_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tune(spark, data_dir, "tuned_ridge", MO.RIDGE_SPACE, MO.ridge_from)
+    return _tune(spark, data_dir, "tuned_ridge", MO.RIDGE_SPACE, MO.ridge_from, search=MO.ridge_search)
 
 
 def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +186,7 @@ def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the tuned ridge model, load it back and score the test rows with both."""
-    _, best, refit = MO.random_search(spark, _train_folds(spark, data_dir), MO.RIDGE_SPACE, MO.ridge_from)
+    _, best, refit = MO.ridge_search(spark, _train_folds(spark, data_dir), MO.RIDGE_SPACE)
     path = _model_path(spark, "scoring_model", data_dir)
     refit.write().overwrite().save(path)
     loaded = LinearRegressionModel.load(path)

@@ -201,3 +201,106 @@ def random_search(spark: SparkSession, train_folds: DataFrame, space: dict,
     refit = make(best).fit(data)
     data.unpersist()
     return results, best, refit
+
+
+def fold_statistics(train_folds: DataFrame, p: int) -> dict:
+    """Per fold: row count and sums of x, y, x x', x y and y^2 about a common shift.
+
+    One aggregation pass over the training rows (partial sums map-side), after
+    a first pass for the shift (the feature and label means), which keeps the
+    sums well conditioned. Only (p + 1)^2 numbers per fold reach the driver.
+    """
+    import numpy as np
+    f = F.col("features")
+    mean_row = train_folds.agg(*[F.avg(f[i]).alias(f"m{i}") for i in range(p)], F.avg("label").alias("my")).first()
+    shift = np.array([mean_row[f"m{i}"] or 0.0 for i in range(p)])
+    y_shift = mean_row["my"] or 0.0
+    xs = [f[i] - F.lit(float(shift[i])) for i in range(p)]
+    ys = F.col("label") - F.lit(float(y_shift))
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum(ys).alias("sy"), F.sum(ys * ys).alias("syy")]
+    aggs += [F.sum(xs[i]).alias(f"sx{i}") for i in range(p)]
+    aggs += [F.sum(xs[i] * ys).alias(f"sxy{i}") for i in range(p)]
+    aggs += [F.sum(xs[i] * xs[j]).alias(f"sxx{i}_{j}") for i in range(p) for j in range(i, p)]
+    out = {}
+    for r in train_folds.groupBy("fold").agg(*aggs).collect():
+        xx = np.zeros((p, p))
+        for i in range(p):
+            for j in range(i, p):
+                xx[i, j] = xx[j, i] = r[f"sxx{i}_{j}"]
+        out[r["fold"]] = {"n": r["n"], "sy": r["sy"], "syy": r["syy"],
+                          "sx": np.array([r[f"sx{i}"] for i in range(p)]),
+                          "sxy": np.array([r[f"sxy{i}"] for i in range(p)]), "sxx": xx}
+    return {"folds": out, "shift": shift, "y_shift": y_shift}
+
+
+def _combine(stats: list[dict]) -> dict:
+    return {k: sum(s[k] for s in stats) for k in ("n", "sy", "syy", "sx", "sxy", "sxx")}
+
+
+def _raw(s: dict, shift, y_shift) -> dict:
+    """Sums about the origin from sums about the shift."""
+    import numpy as np
+    n = s["n"]
+    sx = s["sx"] + n * shift
+    sy = s["sy"] + n * y_shift
+    sxx = s["sxx"] + np.outer(shift, s["sx"]) + np.outer(s["sx"], shift) + n * np.outer(shift, shift)
+    sxy = s["sxy"] + shift * s["sy"] + y_shift * s["sx"] + n * shift * y_shift
+    syy = s["syy"] + 2 * y_shift * s["sy"] + n * y_shift ** 2
+    return {"n": n, "sx": sx, "sy": sy, "sxx": sxx, "sxy": sxy, "syy": syy}
+
+
+def ridge_solve(s: dict, alpha: float, fit_intercept: bool, shift, y_shift):
+    """Closed-form ridge (intercept unpenalised) from training sums; returns (b, c)."""
+    import numpy as np
+    p = len(shift)
+    if fit_intercept:
+        n = s["n"]
+        mx, my = s["sx"] / n, s["sy"] / n
+        cxx = s["sxx"] - n * np.outer(mx, mx)
+        cxy = s["sxy"] - n * mx * my
+        b = np.linalg.lstsq(cxx + alpha * np.eye(p), cxy, rcond=None)[0]
+        c = (my + y_shift) - (mx + shift) @ b
+        return b, float(c)
+    raw = _raw(s, shift, y_shift)
+    b = np.linalg.lstsq(raw["sxx"] + alpha * np.eye(p), raw["sxy"], rcond=None)[0]
+    return b, 0.0
+
+
+def held_out_mse(s: dict, b, c: float, shift, y_shift) -> float:
+    """Mean squared error of x'b + c on a fold, from the fold's sums."""
+    raw = _raw(s, shift, y_shift)
+    n = raw["n"]
+    sse = (raw["syy"] - 2 * c * raw["sy"] - 2 * b @ raw["sxy"] + n * c * c
+           + 2 * c * b @ raw["sx"] + b @ raw["sxx"] @ b)
+    return float(max(sse, 0.0) / n)
+
+
+def ridge_search(spark: SparkSession, train_folds: DataFrame, space: dict = RIDGE_SPACE, n_iter: int = 20,
+                 seed: int = 42) -> tuple[DataFrame, dict, object]:
+    """Random search over ridge settings scored from per-fold sufficient statistics.
+
+    Ridge is linear least squares, so each fold's fit and held-out error follow
+    from the folds' sums of squares and cross-products: one distributed
+    aggregation replaces the 60 cross-validation fits. The best setting is
+    then refitted with MLlib on all training rows (the model that is saved).
+    """
+    p = len(train_folds.select("features").first()["features"])
+    st = fold_statistics(train_folds, p)
+    folds = sorted(st["folds"])
+    settings = sample_settings(space, n_iter, seed)
+    means = {}
+    for ci, setting in enumerate(settings):
+        errs = []
+        for k in folds:
+            fit_on = _combine([st["folds"][j] for j in folds if j != k])
+            b, c = ridge_solve(fit_on, float(setting["alpha"]), bool(setting["fit_intercept"]),
+                               st["shift"], st["y_shift"])
+            errs.append(held_out_mse(st["folds"][k], b, c, st["shift"], st["y_shift"]))
+        means[ci] = sum(errs) / len(errs)
+    order = sorted(means, key=lambda ci: (means[ci], ci))
+    rank = {ci: r + 1 for r, ci in enumerate(order)}
+    rows = [(ci + 1, json.dumps(settings[ci]), float(means[ci]), rank[ci]) for ci in range(len(settings))]
+    results = spark.createDataFrame(rows, "candidate int, params string, mean_cv_mse double, rank int")
+    best = settings[order[0]]
+    refit = ridge_from(best).fit(with_vector(train_folds))
+    return results, best, refit

@@ -105,3 +105,20 @@ def test_settings_sampling():
     assert len(picks) == 20 and len({str(p) for p in picks}) == 20
     assert picks == MO.sample_settings(MO.FOREST_SPACE, 20, 42)
     assert len(MO.sample_settings(MO.TREE_SPACE, 100, 1)) == 72
+
+
+def test_ridge_search_matches_fitted_cross_validation(spark):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(300, 3)) * np.array([1.0, 10.0, 0.01]) + np.array([0.0, 500.0, 53.7])
+    y = x @ np.array([0.5, 0.01, 30.0]) + rng.normal(size=300)
+    rows = [(i, f"a{i % 37}", x[i].tolist(), float(y[i]), i % 3) for i in range(300)]
+    df = (spark.createDataFrame(rows, "grid_index long, area_code string, features array<double>, label double, "
+                                      "fold int").withColumn("month", F.make_date(F.lit(2022), F.lit(1), F.lit(1))))
+    fast, best_fast, model_fast = MO.ridge_search(spark, df, MO.RIDGE_SPACE, 8, 3)
+    slow, best_slow, _ = MO.random_search(spark, df, MO.RIDGE_SPACE, MO.ridge_from, 8, 3)
+    a = {r["candidate"]: r for r in fast.collect()}
+    b = {r["candidate"]: r for r in slow.collect()}
+    for k in a:
+        assert a[k]["params"] == b[k]["params"]
+        assert a[k]["mean_cv_mse"] == pytest.approx(b[k]["mean_cv_mse"], rel=1e-6)
+    assert best_fast == best_slow
