@@ -19,7 +19,9 @@ def tables(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def output_path(spark: SparkSession, name: str) -> str:
-    return f"{shared_dir(spark)}/tables/{name}"
+    """Where a job keeps a named output: one folder per application, so concurrent
+    applications never overwrite each other's tables."""
+    return f"{shared_dir(spark)}/tables/{spark.sparkContext.applicationId}/{name}"
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None,

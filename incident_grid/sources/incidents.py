@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from incident_grid.functions.dates import file_month, parse_month
-from incident_grid.operators.joins import broadcast_if_small
 from incident_grid.sources.tables import INCIDENTS
 
 RAW_COLUMNS = [f.name for f in INCIDENTS.fields]
@@ -40,8 +39,10 @@ def align_by_header(raw: DataFrame) -> DataFrame:
     # array_contains is null when the value is absent and the array holds nulls.
     is_header = F.coalesce(F.forall(names, lambda n: F.coalesce(F.array_contains(fields, n), F.lit(False))),
                            F.lit(False))
+    # One header row per file: a small aggregate that adaptive execution broadcasts
+    # once its size is measured, without a separate pass over the files.
     headers = raw.filter(is_header).select("_file", fields.alias("_header")).dropDuplicates(["_file"])
-    data = raw.filter(~is_header).join(broadcast_if_small(headers, 1_000_000), "_file")
+    data = raw.filter(~is_header).join(headers, "_file")
     cols = [F.element_at(F.col("_fields"), F.array_position(F.col("_header"), c).cast("int")).alias(c)
             for c in RAW_COLUMNS]
     return data.withColumn("_fields", fields).select(*cols)
