@@ -40,8 +40,9 @@ def apply_outcome_batch(spark: SparkSession, batch: DataFrame, state_path: str)
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
         merged = incoming
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(state_path))
+    # One writer per bucket keeps one file per bucket instead of one per task and bucket.
+    (merged.repartition(OUTCOME_BUCKETS, "bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_path))
 
 
 def incident_outcome_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,3 +87,12 @@ def test_layer_catalog(spark, odd_dir):
     assert cat.agg(F.sum("features")).first()[0] == feats.count()
     pdf = feats.select("layer", "fclass").toPandas()
     assert cat.count() == len(pdf.drop_duplicates())
+
+
+def test_layer_round_trip_keeps_reference_system(spark, small_dir, tmp_path):
+    from incident_grid.sources.layers import layer_epsg, write_layer
+    feats = read_table(spark, small_dir, "map_features").filter(F.col("geometry").isNotNull())
+    write_layer(feats, str(tmp_path / "layer"), 4326)
+    back = spark.read.parquet(str(tmp_path / "layer"))
+    assert layer_epsg(back) == 4326 and back.count() == feats.count()
+    assert {"xmin", "ymin", "xmax", "ymax"} <= set(back.columns)
