@@ -9,9 +9,14 @@ from incident_grid.sources.tables import read_table
 
 
 def test_features_per_area_against_all_pairs(spark, small_dir):
-    feats = unique_features(read_table(spark, small_dir, "map_features")).select("layer", "osm_id", "geometry")
-    areas = read_table(spark, small_dir, "area_boundaries").select("area_code", F.col("geometry").alias("ag"))
-    pairs = feats.crossJoin(areas).filter(G.geometries_touch("geometry", "ag", SP.TOL_DEGREES))
+    feats = G.with_bounds(unique_features(read_table(spark, small_dir, "map_features"))
+                          .select("layer", "osm_id", "geometry"))
+    areas = G.with_bounds(read_table(spark, small_dir, "area_boundaries").select("area_code", "geometry"), "geometry", "a")
+    areas = areas.withColumnRenamed("geometry", "ag")
+    # Touching shapes have overlapping closed boxes, so the box test only trims the work.
+    boxes = ((F.col("xmin") <= F.col("axmax")) & (F.col("axmin") <= F.col("xmax"))
+             & (F.col("ymin") <= F.col("aymax")) & (F.col("aymin") <= F.col("ymax")))
+    pairs = feats.crossJoin(areas).filter(boxes).filter(G.geometries_touch("geometry", "ag", SP.TOL_DEGREES))
     want = sorted(map(tuple, pairs.groupBy("area_code", "layer").agg(F.count_distinct("osm_id")).collect()))
     got = sorted(map(tuple, SP.features_per_area(read_table(spark, small_dir, "map_features"),
                                                  read_table(spark, small_dir, "area_boundaries")).collect()))
@@ -42,13 +47,23 @@ def test_incident_area_check_against_all_polygons(spark, small_dir):
 def test_study_cells_against_all_pairs(spark, small_dir):
     from incident_grid.functions.crs import transform_geometry
     from incident_grid.operators.grid import city_areas
-    cells = SP.national_grid_dedup(read_table(spark, small_dir, "grid_cells")).withColumn(
+    result = SP.study_area_cells(read_table(spark, small_dir, "grid_cells"),
+                                 read_table(spark, small_dir, "area_boundaries")).collect()
+    got = {r["cell_code"]: r["areas"] for r in result}
+    e0, e1 = min(r["eof_origin"] for r in result), max(r["eof_origin"] for r in result)
+    n0, n1 = min(r["nof_origin"] for r in result), max(r["nof_origin"] for r in result)
+    cells = SP.national_grid_dedup(read_table(spark, small_dir, "grid_cells"))
+    # A 2 km margin around the matched cells: a missed touching cell would sit in it.
+    near = cells.filter(F.col("eof_origin").between(e0 - 2000, e1 + 2000)
+                        & F.col("nof_origin").between(n0 - 2000, n1 + 2000)).withColumn(
         "geometry", transform_geometry("geometry", 3035, 27700))
-    areas = city_areas(read_table(spark, small_dir, "area_boundaries")).select("area_code", F.col("geometry").alias("ag"))
-    # Every city cell lies in this band of eastings; cells outside it cannot touch.
-    near = cells.filter(F.col("eof_origin").between(3600000, 3700000) & F.col("nof_origin").between(3400000, 3500000))
-    pairs = near.crossJoin(areas).filter(G.geometries_touch("geometry", "ag", SP.TOL_METRES))
-    want = {r["cell_code"]: r["n"] for r in pairs.groupBy("cell_code").agg(F.count_distinct("area_code").alias("n")).collect()}
-    got = {r["cell_code"]: r["areas"] for r in SP.study_area_cells(read_table(spark, small_dir, "grid_cells"),
-                                                                   read_table(spark, small_dir, "area_boundaries")).collect()}
+    areas = city_areas(read_table(spark, small_dir, "area_boundaries")).select(
+        "area_code", F.col("geometry").alias("ag"), F.col("xmin").alias("ax0"), F.col("xmax").alias("ax1"),
+        F.col("ymin").alias("ay0"), F.col("ymax").alias("ay1"))
+    near = G.with_bounds(near)
+    boxes = ((F.col("xmin") <= F.col("ax1") + 1) & (F.col("ax0") - 1 <= F.col("xmax"))
+             & (F.col("ymin") <= F.col("ay1") + 1) & (F.col("ay0") - 1 <= F.col("ymax")))
+    pairs = near.crossJoin(areas).filter(boxes).filter(G.geometries_touch("geometry", "ag", SP.TOL_METRES))
+    want = {r["cell_code"]: r["n"] for r in
+            pairs.groupBy("cell_code").agg(F.count_distinct("area_code").alias("n")).collect()}
     assert got == want and len(got) > 0
