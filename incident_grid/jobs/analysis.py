@@ -79,7 +79,7 @@ def analysis_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis table: written as a headed CSV folder and loaded into the catalog."""
     table = analysis_source(spark, data_dir)
-    AN.write_csv(table, output_path(spark, "analysis_table_csv"))
+    AN.write_csv(table, new_work_path(spark, "analysis_table_csv"))
     return table.select(*PA.ANALYSIS_COLUMNS)
 
 
@@ -118,7 +118,7 @@ def counts_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top areas as JSON lines, written as a JSON-lines folder too."""
     records = AN.json_records(top_areas(spark, data_dir))
-    records.select("record").write.mode("overwrite").text(output_path(spark, "top_areas_json"))
+    records.select("record").write.text(new_work_path(spark, "top_areas_json"))
     return records
 
 

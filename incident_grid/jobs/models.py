@@ -46,7 +46,8 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_path(spark: SparkSession, name: str, data_dir: str) -> str:
-    return f"{shared_dir(spark)}/models/{name}_{_digest(data_dir)}"
+    """Models saved by this application, one folder per model and data folder."""
+    return f"{shared_dir(spark)}/models/{spark.sparkContext.applicationId}/{name}_{_digest(data_dir)}"
 
 
 def _classifier(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

@@ -108,7 +108,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return cleaned.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headed CSV folder without an index column, text kept exactly."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+    (df.write.mode(mode).option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -86,13 +86,16 @@ def clean_incidents(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingest_incident_csvs(spark: SparkSession, root: str, table_path: str, quarantine_path: str) -> DataFrame:
     """Read, validate and de-duplicate report files into a month-partitioned table.
 
-    Partitions are overwritten dynamically, so running again over the same
-    files rewrites the same months with the same rows.
+    Only rows not already in the table (by raw-row digest) are appended, and
+    rejected rows go to the quarantine table with their reason; running again
+    over the same files leaves both tables unchanged.
     """
+    from incident_grid.sources.sinks import append_new_rows
     valid, bad = clean_incidents(read_incident_csvs(spark, root))
-    (valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(table_path))
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    valid = valid.cache()
+    append_new_rows(spark, valid, table_path, ["month"])
+    append_new_rows(spark, bad, quarantine_path)
+    valid.unpersist()
     return spark.read.parquet(table_path).select(*CLEAN_COLUMNS)
 
 

@@ -31,14 +31,14 @@ def layer_catalog(features: DataFrame) -> DataFrame:
     return features.groupBy("layer", "fclass").agg(F.count(F.lit(1)).alias("features"))
 
 
-def write_layer(df: DataFrame, path: str, epsg: int, geom: str = "geometry") -> None:
+def write_layer(df: DataFrame, path: str, epsg: int, geom: str = "geometry", mode: str = "errorifexists") -> None:
     """Save a geometry table as Parquet with bounds and its reference system.
 
     The EPSG code is kept in the geometry column's metadata, which Parquet
     stores with the schema, so a later stage reads it back with the data.
     """
     out = df if "xmin" in df.columns else G.with_bounds(df, geom)
-    out.withMetadata(geom, {"epsg": epsg}).write.mode("overwrite").parquet(path)
+    out.withMetadata(geom, {"epsg": epsg}).write.mode(mode).parquet(path)
 
 
 def layer_epsg(df: DataFrame, geom: str = "geometry") -> int | None:

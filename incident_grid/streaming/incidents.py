@@ -12,37 +12,10 @@ from pyspark.sql import functions as F
 
 from incident_grid.functions.dates import parse_month
 from incident_grid.sources.incidents import CLEAN_COLUMNS, clean_incidents
+from incident_grid.sources.sinks import append_new_rows, table_exists
 from incident_grid.sources.tables import INCIDENTS
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
-def append_new_rows(spark: SparkSession, batch: DataFrame, path: str, partition_by: list[str] | None = None,
-                    key: str = "row_digest") -> None:
-    """Append rows whose key is not yet in the table at ``path``.
-
-    The check only reads the months present in the batch (partition
-    pruning), and re-running a batch appends nothing new, which makes the
-    sink idempotent when a micro-batch is replayed after a failure.
-    """
-    if _exists(spark, path):
-        existing = spark.read.parquet(path)
-        if partition_by:
-            months = [r[0] for r in batch.select(*partition_by).distinct().collect()]
-            existing = existing.filter(F.col(partition_by[0]).isin(months))
-        batch = batch.join(existing.select(key), key, "left_anti")
-    writer = batch.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def incident_ingest_stream(spark: SparkSession, source_dir: str, table_path: str, quarantine_path: str,
                            checkpoint: str, max_files_per_trigger: int | None = None):
     """Start the ingest stream; returns the running query.
@@ -90,7 +63,7 @@ def area_month_counts_stream(spark: SparkSession, source_dir: str, table_path: s
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         update = batch.select("area_code", "month", "rows", "incident_count")
-        if _exists(spark, table_path):
+        if table_exists(spark, table_path):
             months = [r[0] for r in update.select("month").distinct().collect()]
             if not months:
                 return
@@ -100,7 +73,7 @@ def area_month_counts_stream(spark: SparkSession, source_dir: str, table_path: s
             (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("month").parquet(table_path))
         else:
-            update.write.mode("overwrite").partitionBy("month").parquet(table_path)
+            update.write.mode("append").partitionBy("month").parquet(table_path)
 
     return (counts.writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

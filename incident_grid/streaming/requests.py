@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from incident_grid.ml.scoring import score_requests
 from incident_grid.sources.requests import validate_requests
 from incident_grid.sources.tables import MODEL_REQUESTS
-from incident_grid.streaming.incidents import append_new_rows
+from incident_grid.sources.sinks import append_new_rows
 
 
 def request_scoring_stream(spark: SparkSession, source_dir: str, model, scores_path: str, quarantine_path: str,
