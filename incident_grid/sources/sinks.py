@@ -30,6 +30,11 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, path: str, partition_
             values = [r[0] for r in batch.select(*partition_by).distinct().collect()]
             existing = existing.filter(F.col(partition_by[0]).isin(values))
         batch = batch.join(existing.select(key), key, "left_anti")
+    if partition_by:
+        # Rebalance by the partition columns: adaptive execution packs small
+        # partitions together and splits large ones, so each output partition
+        # gets a few well-sized files however skewed the months are.
+        batch = batch.hint("rebalance", *partition_by)
     writer = batch.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

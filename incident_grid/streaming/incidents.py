@@ -70,10 +70,11 @@ def area_month_counts_stream(spark: SparkSession, source_dir: str, table_path: s
             old = spark.read.parquet(table_path).filter(F.col("month").isin(months))
             kept = old.join(update.select("area_code", "month"), ["area_code", "month"], "left_anti")
             merged = kept.select(*update.columns).unionByName(update).checkpoint(eager=True)
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            # Rebalancing by month keeps a few well-sized files per month partition.
+            (merged.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("month").parquet(table_path))
         else:
-            update.write.mode("append").partitionBy("month").parquet(table_path)
+            update.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(table_path)
 
     return (counts.writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
