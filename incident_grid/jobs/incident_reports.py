@@ -100,3 +100,8 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     series = TS.burglary_monthly_series(tables(spark, data_dir).incidents, PLACE)
     split = TS.chronological_split(TS.lag_sequences(series, 12), 0.8)
     return TS.minmax_scale(series, split)
+
+
+def area_trend(spark: SparkSession, data_dir: str, window: int = 3) -> DataFrame:
+    """Change on the previous month and three-month rolling mean of burglaries per city area."""
+    return TS.area_trend(TS.burglary_monthly_series(tables(spark, data_dir).incidents, PLACE), window)
