@@ -88,3 +88,9 @@ def run_request_stream(spark: SparkSession, source_dir: str, model, work_dir: st
                                    f"{work}/checkpoint", max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
     return spark.read.parquet(f"{work}/scores").select("request_id", "received_at", "score", "score_3", "label")
+
+
+def outcome_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome shares per area and month from the current (latest published) incident rows."""
+    state = INC.merge_outcomes(None, tables(spark, data_dir).incidents)
+    return INC.outcome_mix(INC.current_outcomes(state))

@@ -136,3 +136,16 @@ def current_outcomes(state: DataFrame) -> DataFrame:
     return state.select("incident_id", F.col("best.month").alias("month"), F.col("best.category").alias("category"),
                         F.col("best.area_code").alias("area_code"), F.col("best.o").alias("outcome"),
                         F.col("best.sf").alias("source_file"), F.size("digests").cast("long").alias("versions"))
+
+
+def outcome_mix(current: DataFrame) -> DataFrame:
+    """Share of each last outcome per area and month among current incidents.
+
+    ``current`` is the one-row-per-incident table of :func:`current_outcomes`;
+    a null outcome is its own category, and shares of an area-month sum to 1.
+    """
+    from pyspark.sql import Window
+    rows = current.filter(F.col("area_code").isNotNull() & F.col("month").isNotNull())
+    counts = rows.groupBy("area_code", "month", "outcome").agg(F.count(F.lit(1)).alias("incidents"))
+    total = F.sum("incidents").over(Window.partitionBy("area_code", "month"))
+    return counts.withColumn("share", F.col("incidents") / total)

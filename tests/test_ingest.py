@@ -96,3 +96,13 @@ def test_layer_round_trip_keeps_reference_system(spark, small_dir, tmp_path):
     back = spark.read.parquet(str(tmp_path / "layer"))
     assert layer_epsg(back) == 4326 and back.count() == feats.count()
     assert {"xmin", "ymin", "xmax", "ymax"} <= set(back.columns)
+
+
+def test_outcome_mix_shares(spark, odd_dir):
+    inc = read_table(spark, odd_dir, "incidents")
+    current = INC.current_outcomes(INC.merge_outcomes(None, inc))
+    mix = INC.outcome_mix(current)
+    sums = mix.groupBy("area_code", "month").agg(F.sum("share").alias("s")).collect()
+    assert all(abs(r["s"] - 1) < 1e-12 for r in sums)
+    total = current.filter(F.col("area_code").isNotNull() & F.col("month").isNotNull()).count()
+    assert mix.agg(F.sum("incidents")).first()[0] == total
