@@ -127,3 +127,23 @@ def cell_month_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = city_burglaries(tables(spark, data_dir).incidents, CATEGORY, PLACE).select(
         "lon", "lat", F.col("month_date").alias("month"))
     return GR.cell_month_counts(rows, study_grid_500(spark, data_dir))
+
+
+def cell_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 500 m study cell for every month of the data, with its filtered-burglary
+    count (0 when none) and its four feature counts: a model frame at cell grain.
+
+    Months are generated from the span of parsed months; each cell row is
+    exploded to that sequence, so no join of two tables forms the product.
+    """
+    from incident_grid.functions.dates import parse_month
+    spec = study_grid_500(spark, data_dir)
+    span = tables(spark, data_dir).incidents.select(parse_month("month").alias("m")).agg(
+        F.min("m").alias("lo"), F.max("m").alias("hi")).first()
+    counts = cell_month_incidents(spark, data_dir).select("grid_index", "month", "incidents")
+    feats = GR.feature_grid(spark, map_features_bng(spark, data_dir), spec)
+    months = F.sequence(F.lit(span["lo"]), F.lit(span["hi"]), F.expr("INTERVAL 1 MONTH"))
+    frame = feats.withColumn("month", F.explode(months))
+    return (frame.join(counts, ["grid_index", "month"], "left")
+            .select("grid_index", "ix", "iy", "month", F.coalesce("incidents", F.lit(0)).cast("long").alias("incidents"),
+                    "building_count", "landuse_count", "poi_count", "transport_count"))

@@ -201,3 +201,13 @@ def test_cell_month_counts_brute_force(spark, small_dir):
             key = (ix * spec.ny + iy, r["month"])
             want[key] = want.get(key, 0) + 1
     assert got == want and sum(got.values()) > 0
+
+
+def test_cell_month_panel_totals(spark, small_dir):
+    from incident_grid.jobs import geo
+    panel = geo.cell_month_panel(spark, small_dir)
+    counts = geo.cell_month_incidents(spark, small_dir)
+    cells = panel.select("grid_index").distinct().count()
+    months = panel.select("month").distinct().count()
+    assert panel.count() == cells * months
+    assert panel.agg(F.sum("incidents")).first()[0] == counts.agg(F.sum("incidents")).first()[0]
