@@ -91,11 +91,41 @@ def areas_by_region(area_boundaries: DataFrame, admin_regions: DataFrame,
             .select("area_code", F.col("r.code").alias("region_code"), F.col("r.name").alias("region_name")))
 
 
+def _laea_window(area_boundaries: DataFrame, place: str, margin_m: float) -> tuple[float, float, float, float]:
+    """EPSG:3035 box holding the city areas, widened by ``margin_m``.
+
+    The city's longitude/latitude box is sampled along its edges and
+    projected; over a city-sized box the projected edges bend by far less
+    than the margin. Only these four numbers reach the driver.
+    """
+    from incident_grid.functions.crs import transform_point
+    b = G.with_bounds(area_boundaries.filter(F.col("area_name").contains(F.lit(place)))).agg(
+        F.min("xmin").alias("x0"), F.min("ymin").alias("y0"), F.max("xmax").alias("x1"),
+        F.max("ymax").alias("y1")).first()
+    if b is None or b["x0"] is None:
+        raise ValueError(f"no area name contains {place!r}")
+    steps = [i / 8 for i in range(9)]
+    pts = ([(b["x0"] + t * (b["x1"] - b["x0"]), y) for t in steps for y in (b["y0"], b["y1"])]
+           + [(x, b["y0"] + t * (b["y1"] - b["y0"])) for t in steps for x in (b["x0"], b["x1"])])
+    spark = area_boundaries.sparkSession
+    proj = (spark.createDataFrame(pts, "x double, y double")
+            .select(transform_point("x", "y", 4326, 3035).alias("p"))
+            .agg(F.min("p.x"), F.min("p.y"), F.max("p.x"), F.max("p.y")).first())
+    return proj[0] - margin_m, proj[1] - margin_m, proj[2] + margin_m, proj[3] + margin_m
+
+
 def study_area_cells(grid_cells: DataFrame, area_boundaries: DataFrame, place: str = "Hull",
-                     bucket_m: float = 1000.0, tol: float = TOL_METRES) -> DataFrame:
-    """National grid cells (EPSG:3035) touching any city area, compared in EPSG:27700."""
-    cells = national_grid_dedup(grid_cells).withColumn(
-        "geometry", transform_geometry("geometry", 3035, 27700))
+                     bucket_m: float = 1000.0, tol: float = TOL_METRES, margin_m: float = 2000.0) -> DataFrame:
+    """National grid cells (EPSG:3035) touching any city area, compared in EPSG:27700.
+
+    Cells are first limited to the city's box in their own coordinates with
+    plain range predicates on the origins, which reach the Parquet scan, so
+    only nearby cells are reprojected and tested.
+    """
+    e0, n0, e1, n1 = _laea_window(area_boundaries, place, margin_m)
+    size = 1000.0
+    near = grid_cells.filter(F.col("eof_origin").between(e0 - size, e1) & F.col("nof_origin").between(n0 - size, n1))
+    cells = national_grid_dedup(near).withColumn("geometry", transform_geometry("geometry", 3035, 27700))
     cells = G.with_bounds(cells).filter(F.col("xmin").isNotNull())
     areas = city_areas(area_boundaries, place).select("area_code", "geometry", "xmin", "ymin", "xmax", "ymax")
     pairs = bbox_join(_prefixed(cells, "l_"), _prefixed(areas, "r_"), bucket_m)

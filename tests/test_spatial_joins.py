@@ -50,13 +50,9 @@ def test_study_cells_against_all_pairs(spark, small_dir):
     result = SP.study_area_cells(read_table(spark, small_dir, "grid_cells"),
                                  read_table(spark, small_dir, "area_boundaries")).collect()
     got = {r["cell_code"]: r["areas"] for r in result}
-    e0, e1 = min(r["eof_origin"] for r in result), max(r["eof_origin"] for r in result)
-    n0, n1 = min(r["nof_origin"] for r in result), max(r["nof_origin"] for r in result)
+    # Every cell of the table is reprojected; only the box test below trims the pairs.
     cells = SP.national_grid_dedup(read_table(spark, small_dir, "grid_cells"))
-    # A 2 km margin around the matched cells: a missed touching cell would sit in it.
-    near = cells.filter(F.col("eof_origin").between(e0 - 2000, e1 + 2000)
-                        & F.col("nof_origin").between(n0 - 2000, n1 + 2000)).withColumn(
-        "geometry", transform_geometry("geometry", 3035, 27700))
+    near = cells.withColumn("geometry", transform_geometry("geometry", 3035, 27700))
     areas = city_areas(read_table(spark, small_dir, "area_boundaries")).select(
         "area_code", F.col("geometry").alias("ag"), F.col("xmin").alias("ax0"), F.col("xmax").alias("ax1"),
         F.col("ymin").alias("ay0"), F.col("ymax").alias("ay1"))
