@@ -73,16 +73,25 @@ def row_digest(cols: list[str]) -> Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
 
 
-def clean_incidents(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, quarantined rows with reason), one row per distinct raw row."""
+def classify_incidents(raw: DataFrame) -> DataFrame:
+    """Distinct raw rows, typed, with their digest and a quarantine reason (null when valid)."""
     distinct = empty_to_null(raw.select(*RAW_COLUMNS)).distinct().withColumn("row_digest", row_digest(RAW_COLUMNS))
-    typed = typed_incidents(distinct)
+    return typed_incidents(distinct)
+
+
+def split_classified(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid rows, quarantined rows with reason) of :func:`classify_incidents`."""
     valid = typed.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS, "row_digest")
     bad = typed.filter(F.col("reason").isNotNull()).select(
         *[F.col("raw_month").alias("month") if c == "month" else F.col(c) for c in RAW_COLUMNS], "reason", "row_digest")
     return valid, bad
 
 
+def clean_incidents(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid rows, quarantined rows with reason), one row per distinct raw row."""
+    return split_classified(classify_incidents(raw))
+
+
 def ingest_incident_csvs(spark: SparkSession, root: str, table_path: str, quarantine_path: str) -> DataFrame:
     """Read, validate and de-duplicate report files into a month-partitioned table.
 
@@ -91,11 +100,13 @@ def ingest_incident_csvs(spark: SparkSession, root: str, table_path: str, quaran
     over the same files leaves both tables unchanged.
     """
     from incident_grid.sources.sinks import append_new_rows
-    valid, bad = clean_incidents(read_incident_csvs(spark, root))
-    valid = valid.cache()
+    # Both outputs come from one parse of the files: the classified rows are
+    # persisted (memory, then disk) and recomputed from the files if lost.
+    typed = classify_incidents(read_incident_csvs(spark, root)).persist()
+    valid, bad = split_classified(typed)
     append_new_rows(spark, valid, table_path, ["month"])
     append_new_rows(spark, bad, quarantine_path)
-    valid.unpersist()
+    typed.unpersist()
     return spark.read.parquet(table_path).select(*CLEAN_COLUMNS)
 
 

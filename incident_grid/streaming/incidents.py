@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_grid.functions.dates import parse_month
-from incident_grid.sources.incidents import CLEAN_COLUMNS, clean_incidents
+from incident_grid.sources.incidents import CLEAN_COLUMNS, classify_incidents, split_classified
 from incident_grid.sources.sinks import append_new_rows, table_exists
 from incident_grid.sources.tables import INCIDENTS
 
@@ -29,11 +29,11 @@ def incident_ingest_stream(spark: SparkSession, source_dir: str, table_path: str
     stream = reader.parquet(source_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        valid, bad = clean_incidents(batch)
-        valid = valid.cache()
+        typed = classify_incidents(batch).persist()
+        valid, bad = split_classified(typed)
         append_new_rows(spark, valid, table_path, ["month"])
         append_new_rows(spark, bad, quarantine_path)
-        valid.unpersist()
+        typed.unpersist()
 
     return (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
