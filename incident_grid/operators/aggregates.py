@@ -224,6 +224,13 @@ def value_counts(df: DataFrame, col: str = "area_name") -> DataFrame:
             .orderBy(F.desc("n"), F.asc(col)))
 
 
+# Missing values per incident column, one SELECT per column in schema order.
+NULL_COUNTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, COUNT(*) - COUNT({c}) AS nulls FROM incidents"
+    for c in ("incident_id", "month", "reported_by", "falls_within", "lon", "lat", "location", "area_code",
+              "area_name", "category", "outcome", "context", "source_file"))
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """Nulls per column, in schema order, from a single aggregate pass."""
     aggs = [F.count_if(F.col(f"`{c}`").isNull()).alias(f"c{i}") for i, c in enumerate(df.columns)]

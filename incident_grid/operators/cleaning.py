@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from incident_grid.functions.dates import parse_month
 
 
+FILTER_CATEGORY_PLACE_SQL = """
+SELECT * FROM incidents WHERE category = 'Burglary' AND contains(area_name, 'Hull')
+"""
+
+
 def filter_category_place(incidents: DataFrame, category: str = "Burglary",
                           place: str = "Hull") -> DataFrame:
     """Incidents of exactly ``category`` whose area name contains ``place``.

@@ -24,6 +24,13 @@ def polygon_areas(df: DataFrame, key: str = "area_code", geom: str = "geometry")
     return df.select(key, G.polygon_area(geom).alias("area_sq_m"))
 
 
+TOTAL_BOUNDS_SQL = """
+SELECT layer, min(v.x) AS xmin, min(v.y) AS ymin, max(v.x) AS xmax, max(v.y) AS ymax
+FROM (SELECT layer, UNNEST(flatten(flatten(geometry.parts))) AS v FROM map_features WHERE geometry IS NOT NULL)
+GROUP BY layer
+"""
+
+
 def total_bounds(df: DataFrame, by: str = "layer", geom: str = "geometry") -> DataFrame:
     """Extremes of x and y over every vertex, per group; empty geometries ignored."""
     b = G.bounds(geom)

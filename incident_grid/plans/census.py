@@ -12,6 +12,15 @@ DIMENSIONS = ("age", "health", "birth_country", "occupation", "tenure")
 CENSUS_KEY = ["area_code", "dimension", "category_code"]
 
 
+CENSUS_INGEST_SQL = """
+WITH d AS (SELECT DISTINCT * FROM census_observations),
+k AS (SELECT area_code, dimension, category_code, COUNT(*) AS n FROM d GROUP BY ALL)
+SELECT d.area_code, d.area_name, d.dimension, d.category_code, d.category, d.observation
+FROM d JOIN k USING (area_code, dimension, category_code)
+WHERE k.n = 1 AND d.observation IS NOT NULL AND d.observation >= 0
+"""
+
+
 def census_ingest(census: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split census rows into (valid, quarantine).
 

@@ -26,6 +26,9 @@ def map_layer_ingest(features: DataFrame, epsg: int = 4326) -> tuple[DataFrame,
     return valid, bad
 
 
+LAYER_CATALOG_SQL = "SELECT layer, fclass, COUNT(*) AS features FROM map_features GROUP BY layer, fclass"
+
+
 def layer_catalog(features: DataFrame) -> DataFrame:
     """Distinct (layer, fclass) with row counts; null fclass is its own value."""
     return features.groupBy("layer", "fclass").agg(F.count(F.lit(1)).alias("features"))

@@ -83,3 +83,20 @@ def test_point_wkt_plain_decimals(spark):
     for (lon, lat), text in zip(vals, got):
         a, b = text[6:-1].split(" ")
         assert "e" not in text.lower() and float(a) == lon and float(b) == lat
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_more_tables_match_sql(spark, request, which):
+    from incident_grid.jobs import analysis, geo, ingest
+    from incident_grid.operators.cleaning import FILTER_CATEGORY_PLACE_SQL
+    from incident_grid.operators.shapes import TOTAL_BOUNDS_SQL
+    from incident_grid.operators.timeseries import BURGLARY_MONTHLY_SERIES_SQL
+    from incident_grid.plans.census import CENSUS_INGEST_SQL
+    from incident_grid.sources.layers import LAYER_CATALOG_SQL
+    data_dir = request.getfixturevalue(which)
+    con = duck(data_dir)
+    cases = [(jobs.null_counts, A.NULL_COUNTS_SQL), (jobs.filter_category_place, FILTER_CATEGORY_PLACE_SQL),
+             (jobs.burglary_monthly_series, BURGLARY_MONTHLY_SERIES_SQL), (ingest.layer_catalog, LAYER_CATALOG_SQL),
+             (geo.total_bounds, TOTAL_BOUNDS_SQL), (analysis.census_ingest, CENSUS_INGEST_SQL)]
+    for job, sql in cases:
+        assert spark_rows(job(spark, data_dir)) == duck_rows(con, sql), job.__name__
