@@ -113,6 +113,23 @@ def ingest_incident_csvs(spark: SparkSession, root: str, table_path: str, quaran
 OUTCOME_COLUMNS = ["incident_id", "month", "category", "area_code", "outcome", "source_file"]
 
 
+INCIDENT_OUTCOME_UPSERT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM incidents WHERE incident_id IS NOT NULL),
+t AS (SELECT incident_id, category, area_code, outcome, source_file,
+             CASE WHEN regexp_matches(month, '^[0-9]{4}-[0-9]{2}') THEN
+               CAST(try_strptime(substr(month, 1, 7) || '-01', '%Y-%m-%d') AS DATE) END AS month,
+             CASE WHEN regexp_matches(source_file, '^[0-9]{4}-[0-9]{2}/') THEN
+               CAST(try_strptime(substr(source_file, 1, 7) || '-01', '%Y-%m-%d') AS DATE) END AS fm
+      FROM r),
+k AS (SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY fm DESC NULLS LAST,
+                 outcome DESC NULLS LAST, source_file DESC NULLS LAST, month DESC NULLS LAST,
+                 category DESC NULLS LAST, area_code DESC NULLS LAST) AS rn,
+             COUNT(*) OVER (PARTITION BY incident_id) AS versions
+      FROM t)
+SELECT incident_id, month, category, area_code, outcome, source_file, versions FROM k WHERE rn = 1
+"""
+
+
 def outcome_candidates(rows: DataFrame) -> DataFrame:
     """Per incident id: the latest published row and the digests of its distinct raw rows."""
     with_id = rows.filter(F.col("incident_id").isNotNull())

@@ -92,11 +92,16 @@ def test_more_tables_match_sql(spark, request, which):
     from incident_grid.operators.shapes import TOTAL_BOUNDS_SQL
     from incident_grid.operators.timeseries import BURGLARY_MONTHLY_SERIES_SQL
     from incident_grid.plans.census import CENSUS_INGEST_SQL
+    from incident_grid.operators import timeseries as TS
+    from incident_grid.sources import incidents as INC
     from incident_grid.sources.layers import LAYER_CATALOG_SQL
     data_dir = request.getfixturevalue(which)
     con = duck(data_dir)
     cases = [(jobs.null_counts, A.NULL_COUNTS_SQL), (jobs.filter_category_place, FILTER_CATEGORY_PLACE_SQL),
              (jobs.burglary_monthly_series, BURGLARY_MONTHLY_SERIES_SQL), (ingest.layer_catalog, LAYER_CATALOG_SQL),
-             (geo.total_bounds, TOTAL_BOUNDS_SQL), (analysis.census_ingest, CENSUS_INGEST_SQL)]
+             (geo.total_bounds, TOTAL_BOUNDS_SQL), (analysis.census_ingest, CENSUS_INGEST_SQL),
+             (jobs.lag_sequences, TS.LAG_SEQUENCES_SQL), (jobs.chronological_split, TS.CHRONOLOGICAL_SPLIT_SQL),
+             (jobs.area_trend, TS.AREA_TREND_SQL),
+             (ingest.incident_outcome_upsert, INC.INCIDENT_OUTCOME_UPSERT_SQL)]
     for job, sql in cases:
         assert spark_rows(job(spark, data_dir)) == duck_rows(con, sql), job.__name__
