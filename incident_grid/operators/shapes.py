@@ -39,6 +39,16 @@ def total_bounds(df: DataFrame, by: str = "layer", geom: str = "geometry") -> Da
                                 F.max("xmax").alias("xmax"), F.max("ymax").alias("ymax"))
 
 
+POLYGON_BOUNDARY_SQL = """
+WITH p AS (SELECT area_code, geometry.parts AS ps, unnest(range(len(geometry.parts))) AS part FROM area_boundaries),
+r AS (SELECT area_code, part, ps[part + 1] AS rings, unnest(range(len(ps[part + 1]))) AS ring FROM p),
+e AS (SELECT area_code, part, ring, rings[ring + 1] AS vs, unnest(range(len(rings[ring + 1]) - 1)) AS edge FROM r)
+SELECT area_code, CAST(part AS INTEGER) AS part, CAST(ring AS INTEGER) AS ring, CAST(edge AS INTEGER) AS edge,
+       vs[edge + 1].x AS x0, vs[edge + 1].y AS y0, vs[edge + 2].x AS x1, vs[edge + 2].y AS y1
+FROM e
+"""
+
+
 def polygon_boundary(df: DataFrame, key: str = "area_code", geom: str = "geometry") -> DataFrame:
     """One row per ring edge: part, ring and edge positions with both end points."""
     parts = df.select(key, F.posexplode(F.col(geom)["parts"]).alias("part", "rings"))
