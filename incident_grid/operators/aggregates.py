@@ -241,6 +241,17 @@ def null_counts(df: DataFrame) -> DataFrame:
             .orderBy("ordinal").select("column_name", "nulls"))
 
 
+# Profile of the incident table: Spark type names of its declared columns, in order.
+INCIDENT_COLUMN_TYPES = [("incident_id", "string"), ("month", "string"), ("reported_by", "string"),
+                         ("falls_within", "string"), ("lon", "double"), ("lat", "double"), ("location", "string"),
+                         ("area_code", "string"), ("area_name", "string"), ("category", "string"),
+                         ("outcome", "string"), ("context", "string"), ("source_file", "string")]
+TABLE_PROFILE_SQL = "\nUNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS ordinal, '{c}' AS column_name, '{t}' AS data_type, "
+    f"COUNT({c}) AS non_null, COUNT(*) AS rows FROM incidents"
+    for i, (c, t) in enumerate(INCIDENT_COLUMN_TYPES))
+
+
 def table_profile(df: DataFrame) -> DataFrame:
     """Row count and each column's name, Spark type and non-null count."""
     aggs = [F.count(F.col(f"`{c}`")).alias(f"c{i}") for i, c in enumerate(df.columns)]

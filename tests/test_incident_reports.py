@@ -97,7 +97,7 @@ def test_more_tables_match_sql(spark, request, which):
     from incident_grid.sources.layers import LAYER_CATALOG_SQL
     data_dir = request.getfixturevalue(which)
     con = duck(data_dir)
-    cases = [(jobs.null_counts, A.NULL_COUNTS_SQL), (jobs.filter_category_place, FILTER_CATEGORY_PLACE_SQL),
+    cases = [(jobs.null_counts, A.NULL_COUNTS_SQL), (jobs.table_profile, A.TABLE_PROFILE_SQL), (jobs.filter_category_place, FILTER_CATEGORY_PLACE_SQL),
              (jobs.burglary_monthly_series, BURGLARY_MONTHLY_SERIES_SQL), (ingest.layer_catalog, LAYER_CATALOG_SQL),
              (geo.total_bounds, TOTAL_BOUNDS_SQL), (analysis.census_ingest, CENSUS_INGEST_SQL),
              (jobs.lag_sequences, TS.LAG_SEQUENCES_SQL), (jobs.chronological_split, TS.CHRONOLOGICAL_SPLIT_SQL),
