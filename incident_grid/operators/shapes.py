@@ -15,6 +15,25 @@ def reproject(df: DataFrame, source: int = 4326, target: int = 27700, geom: str
     return out.withMetadata(geom, {"epsg": target})
 
 
+CENTROID_SQL = """
+WITH g AS (SELECT area_code, geometry.parts AS ps, geometry.parts[1][1][1].x AS ox,
+                  geometry.parts[1][1][1].y AS oy FROM area_boundaries),
+p AS (SELECT area_code, ox, oy, ps, unnest(range(1, len(ps) + 1)) AS pi FROM g),
+r AS (SELECT area_code, ox, oy, pi, ps[pi] AS rings, unnest(range(1, len(ps[pi]) + 1)) AS ri FROM p),
+e AS (SELECT area_code, ox, oy, pi, ri, rings[ri] AS vs, unnest(range(1, len(rings[ri]))) AS i FROM r),
+c AS (SELECT area_code, ox, oy, pi, ri, vs[i].x - ox AS x0, vs[i].y - oy AS y0,
+             vs[i + 1].x - ox AS x1, vs[i + 1].y - oy AS y1 FROM e),
+s AS (SELECT area_code, any_value(ox) AS ox, any_value(oy) AS oy, ri,
+             sum(x0 * y1 - x1 * y0) AS a2, sum((x0 + x1) * (x0 * y1 - x1 * y0)) AS mx,
+             sum((y0 + y1) * (x0 * y1 - x1 * y0)) AS my
+      FROM c GROUP BY area_code, pi, ri),
+w AS (SELECT *, (CASE WHEN ri = 1 THEN 1.0 ELSE -1.0 END) * sign(a2) AS wt FROM s)
+SELECT area_code, sum(wt * mx / 6) / sum(wt * a2 / 2) + any_value(ox) AS cx,
+       sum(wt * my / 6) / sum(wt * a2 / 2) + any_value(oy) AS cy
+FROM w GROUP BY area_code
+"""
+
+
 def centroids(df: DataFrame, key: str = "area_code", geom: str = "geometry") -> DataFrame:
     c = G.centroid(geom)
     return df.select(key, c["x"].alias("cx"), c["y"].alias("cy"))

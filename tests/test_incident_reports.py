@@ -89,7 +89,7 @@ def test_point_wkt_plain_decimals(spark):
 def test_more_tables_match_sql(spark, request, which):
     from incident_grid.jobs import analysis, geo, ingest
     from incident_grid.operators.cleaning import FILTER_CATEGORY_PLACE_SQL
-    from incident_grid.operators.shapes import POLYGON_BOUNDARY_SQL, TOTAL_BOUNDS_SQL
+    from incident_grid.operators.shapes import CENTROID_SQL, POLYGON_BOUNDARY_SQL, TOTAL_BOUNDS_SQL
     from incident_grid.operators.timeseries import BURGLARY_MONTHLY_SERIES_SQL
     from incident_grid.plans.census import CENSUS_INGEST_SQL
     from incident_grid.operators import timeseries as TS
@@ -102,7 +102,7 @@ def test_more_tables_match_sql(spark, request, which):
              (geo.total_bounds, TOTAL_BOUNDS_SQL), (analysis.census_ingest, CENSUS_INGEST_SQL),
              (jobs.lag_sequences, TS.LAG_SEQUENCES_SQL), (jobs.chronological_split, TS.CHRONOLOGICAL_SPLIT_SQL),
              (jobs.area_trend, TS.AREA_TREND_SQL), (jobs.minmax_scale, TS.MINMAX_SCALE_SQL),
-             (geo.polygon_boundary, POLYGON_BOUNDARY_SQL),
+             (geo.polygon_boundary, POLYGON_BOUNDARY_SQL), (geo.centroid, CENTROID_SQL),
              (ingest.incident_outcome_upsert, INC.INCIDENT_OUTCOME_UPSERT_SQL)]
     for job, sql in cases:
         assert spark_rows(job(spark, data_dir)) == duck_rows(con, sql), job.__name__
