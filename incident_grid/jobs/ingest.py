@@ -29,16 +29,14 @@ def apply_outcome_batch(spark: SparkSession, batch: DataFrame, state_path: str)
     (dynamic partition overwrite); the merged rows are checkpointed first so
     the table is never read and overwritten by the same plan.
     """
+    from incident_grid.sources.sinks import table_exists
     bucket = F.pmod(F.xxhash64("incident_id"), F.lit(OUTCOME_BUCKETS)).cast("int")
     incoming = INC.outcome_candidates(batch).withColumn("bucket", bucket)
-    try:
-        current = spark.read.parquet(state_path)
+    if table_exists(spark, state_path):
         buckets = [r[0] for r in incoming.select("bucket").distinct().collect()]
-        current = current.filter(F.col("bucket").isin(buckets)).drop("bucket")
+        current = spark.read.parquet(state_path).filter(F.col("bucket").isin(buckets)).drop("bucket")
         merged = INC.merge_outcomes(current, batch).withColumn("bucket", bucket).checkpoint(eager=True)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    else:
         merged = incoming
     # One writer per bucket keeps one file per bucket instead of one per task and bucket.
     (merged.repartition(OUTCOME_BUCKETS, "bucket").write.mode("overwrite")

@@ -106,3 +106,17 @@ def test_outcome_mix_shares(spark, odd_dir):
     assert all(abs(r["s"] - 1) < 1e-12 for r in sums)
     total = current.filter(F.col("area_code").isNotNull() & F.col("month").isNotNull()).count()
     assert mix.agg(F.sum("incidents")).first()[0] == total
+
+
+def test_outcome_state_updated_in_place_by_batches(spark, odd_dir, tmp_path):
+    from incident_grid.jobs.ingest import apply_outcome_batch
+    inc = read_table(spark, odd_dir, "incidents")
+    fm = F.regexp_extract("source_file", r"^([0-9]{4}-[0-9]{2})/", 1)
+    months = sorted(r[0] for r in inc.select(fm).distinct().collect())
+    path = str(tmp_path / "state")
+    # The first batch is applied again at the end: a replay must change nothing.
+    for chunk in (months[:12], months[12:24], months[24:], months[:12]):
+        apply_outcome_batch(spark, inc.filter(fm.isin(chunk)), path)
+    stepwise = sorted(map(tuple, INC.current_outcomes(spark.read.parquet(path)).collect()))
+    whole = sorted(map(tuple, INC.current_outcomes(INC.merge_outcomes(None, inc)).collect()))
+    assert stepwise == whole
