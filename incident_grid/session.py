@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,10 +35,14 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs write intermediate tables, models and stream progress below it, so
     every executor sees them and a lost executor loses nothing. The setting
     is read from the session; when it is absent, the folder set with
-    ``SparkContext.setCheckpointDir`` is used.
+    ``SparkContext.setCheckpointDir`` is used. Only a local session, whose
+    executors share the driver's disk, gets a temporary folder of its own.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path and sc.master.split("[")[0] == "local":
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="incident-grid-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     return path.rstrip("/")
@@ -58,7 +63,6 @@ def ship_package(spark: SparkSession) -> None:
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    import tempfile
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     base = shared_dir(spark)
     # The archive is read by the driver only; a remote shared folder cannot take local writes.
