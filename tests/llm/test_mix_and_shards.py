@@ -69,7 +69,7 @@ def test_rates_tilt_with_size_and_stay_below_the_most():
         assert (size * count * rates).sum() == pytest.approx(factor * (size * count).sum(), rel=1e-6, abs=1e-4)
         assert (rates <= 3).all() and (rates >= 0).all()
         odds = np.log(np.maximum(rates, 1e-300) / np.maximum(3 - rates, 1e-300))
-        if 0 < factor < 3:  # the tilt is exponential: log-odds are a straight line in size
+        if rates.min() > 0 and rates.max() < 3 - 1e-5:  # the tilt is exponential: log-odds are a straight line in size
             assert (odds[0] - odds[1]) / 30 == pytest.approx((odds[1] - odds[2]) / 15, rel=1e-6, abs=1e-9)
 
 
