@@ -133,42 +133,44 @@ def release_shuffles(spark: SparkSession) -> None:
 
 
 def shared_keys(texts: DataFrame) -> DataFrame:
-    """Runs (number, text_hash, key, from, until) whose key occurs in more than one document."""
+    """(number, key) of the passage keys of each document that other documents have too."""
 
-    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [passage_runs(text.encode()) for text in batch["text"]]
-            size = [len(keys) for keys, _, _ in found]
-            if sum(size):
-                key, start, until = (np.concatenate(part) for part in zip(*found))
-                yield pd.DataFrame({"number": np.repeat(batch["number"].to_numpy(), size),
-                                    "text_hash": np.repeat(batch["text_hash"].to_numpy(), size),
-                                    "key": key, "from": start, "until": until})
-
-    found = texts.mapInPandas(runs, "number bigint, text_hash bigint, key bigint, from int, until int")
+            found = [np.unique(passage_runs(text.encode())[0]) for text in batch["text"]]
+            if sum(map(len, found)):
+                yield pd.DataFrame({"number": np.repeat(batch["number"].to_numpy(), list(map(len, found))),
+                                    "key": np.concatenate(found)})
+
+    found = texts.select("number", "text").mapInPandas(keys, "number bigint, key bigint")
     several = stored(found.groupBy("key").agg(F.min("number").alias("low"), F.max("number").alias("high"))
                      .filter("low < high").select("key"), "shared-keys")
     release_shuffles(texts.sparkSession)
     return found.join(several, "key", "left_semi")
 
 
-def cut_pieces(texts: DataFrame, runs: DataFrame) -> DataFrame:
-    """The bytes of each run, with the digest that names them."""
-    wanted = (runs.groupBy("number", "text_hash")
-              .agg(F.collect_set(F.struct("key", "from", "until")).alias("runs"))
-              .select("number", "text_hash", F.col("runs.key").alias("keys"), F.col("runs.from").alias("starts"),
-                      F.col("runs.until").alias("ends")))
+def cut_pieces(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The bytes of each run of passages with one of the keys, with the digest that names them."""
+    wanted = keys.groupBy("number").agg(F.collect_set("key").alias("keys"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                data = row.text.encode()
-                yield pd.DataFrame({
-                    "number": row.number, "text_hash": row.text_hash, "key": row.keys, "from": row.starts,
-                    "piece": [data[a:b + LENGTH - 1] for a, b in zip(row.starts.tolist(), row.ends.tolist())]})
-
-    once = texts.dropDuplicates(["number", "text_hash"])
-    return (once.join(wanted, ["number", "text_hash"])
+            rows, keys, starts, pieces = [], [], [], []
+            for row, (text, known) in enumerate(zip(batch["text"], batch["keys"])):
+                data = text.encode()
+                key, start, until = passage_runs(data)
+                shared = np.isin(key, known)
+                keys.append(key[shared])
+                starts.append(start[shared])
+                rows.append(np.full(len(keys[-1]), row))
+                pieces += [data[a:b + LENGTH - 1] for a, b in zip(starts[-1].tolist(), until[shared].tolist())]
+            if pieces:
+                rows = np.concatenate(rows)
+                yield pd.DataFrame({"number": batch["number"].to_numpy()[rows],
+                                    "text_hash": batch["text_hash"].to_numpy()[rows],
+                                    "key": np.concatenate(keys), "from": np.concatenate(starts), "piece": pieces})
+
+    return (texts.join(wanted, "number")
             .mapInPandas(cut, "number bigint, text_hash bigint, key bigint, from int, piece binary")
             .withColumn("digest", F.xxhash64("piece")))
 
@@ -176,9 +178,9 @@ def cut_pieces(texts: DataFrame, runs: DataFrame) -> DataFrame:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(number, text_hash, spans): stretches of passages that a document with a smaller number has too."""
     spark = texts.sparkSession
-    runs = stored(shared_keys(texts), "shared-runs")
+    keys = stored(shared_keys(texts), "keys-by-document")
     release_shuffles(spark)
-    pieces = stored(cut_pieces(texts, runs), "pieces")
+    pieces = stored(cut_pieces(texts, keys), "pieces")
     release_shuffles(spark)
 
     def resolve(cell: pd.DataFrame) -> pd.DataFrame:
