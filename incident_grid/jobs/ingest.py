@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,10 @@ OUTCOME_BUCKETS = 64
 
 
 def ingest_incident_files(spark: SparkSession, csv_root: str) -> DataFrame:
-    """Monthly report files under ``csv_root`` into the month-partitioned incident table."""
-    return INC.ingest_incident_csvs(spark, csv_root, output_path(spark, "incidents_clean"),
-                                    output_path(spark, "incidents_quarantine"))
+    """Monthly report files under ``csv_root`` into the month-partitioned incident table of that folder."""
+    source = hashlib.sha1(csv_root.rstrip("/").encode()).hexdigest()[:12]
+    return INC.ingest_incident_csvs(spark, csv_root, output_path(spark, f"incidents_clean_{source}"),
+                                    output_path(spark, f"incidents_quarantine_{source}"))
 
 
 def apply_outcome_batch(spark: SparkSession, batch: DataFrame, state_path: str) -> None:

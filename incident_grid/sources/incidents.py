@@ -1,13 +1,16 @@
 """Incident report files: reading, validation, de-duplication and outcome merges.
 
 Monthly report files are headed CSV; column order can differ between files.
-They are read in one pass with every field as text plus the file name; each
-file's header row gives the position of every column, and values are then
-picked by name, so files with reordered or missing columns still align.
+The first line of every file is read first; files with the same header are then
+read together with its columns, so files with reordered, missing or further
+columns still align.
 """
 
 from __future__ import annotations
 
+import csv
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,36 +19,49 @@ from incident_grid.functions.dates import file_month, parse_month
 from incident_grid.sources.tables import INCIDENTS
 
 RAW_COLUMNS = [f.name for f in INCIDENTS.fields]
-# Widest header accepted; extra positions read as null.
-MAX_FIELDS = 24
 CLEAN_COLUMNS = ["incident_id", "month", "reported_by", "falls_within", "lon", "lat", "location", "area_code",
                  "area_name", "category", "outcome", "context", "source_file", "file_month", "is_late"]
 
 
+def file_headers(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """Files below ``root`` by their first line, which names the columns of a report file."""
+    lines = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(root)
+             .select("value", F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("line"),
+                     F.col("_metadata.file_block_start").alias("start")))
+    first = lines.filter("start = 0").groupBy("path").agg(F.min_by("value", "line").alias("header"))
+    files: dict[str, list[str]] = {}
+    for row in first.toLocalIterator():
+        files.setdefault(row.header, []).append(unquote(row.path))
+    return files
+
+
 def read_incident_csvs(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``.csv`` below ``root`` as rows of text columns aligned by header name."""
-    schema = T.StructType([T.StructField(f"_f{i}", T.StringType()) for i in range(MAX_FIELDS)])
-    raw = (spark.read.schema(schema).option("header", False).option("multiLine", True).option("escape", '"')
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").csv(root)
-           .withColumn("_file", F.input_file_name()))
-    return align_by_header(raw)
-
-
-def align_by_header(raw: DataFrame) -> DataFrame:
-    """Map positional text fields to column names using each file's header row."""
-    fields = F.array(*[F.col(f"_f{i}") for i in range(MAX_FIELDS)])
-    names = F.array(*[F.lit(c) for c in RAW_COLUMNS])
-    # array_contains is null when the value is absent and the array holds nulls.
-    is_header = F.coalesce(F.forall(names, lambda n: F.coalesce(F.array_contains(fields, n), F.lit(False))),
-                           F.lit(False))
-    # One header row per file: a small aggregate that adaptive execution broadcasts
-    # once its size is measured, without a separate pass over the files.
-    headers = raw.filter(is_header).select("_file", fields.alias("_header")).dropDuplicates(["_file"])
-    data = raw.filter(~is_header).join(headers, "_file")
-    cols = [F.element_at(F.col("_fields"), F.array_position(F.col("_header"), c).cast("int")).alias(c)
-            for c in RAW_COLUMNS]
-    return data.withColumn("_fields", fields).select(*cols)
+    """Every ``.csv`` below ``root`` as rows of text columns aligned by header name.
+
+    Files may hold the columns in any order, lack some, which are then null, or
+    have others, which are left out. A file whose first line names none of the
+    columns has no header: its lines come out as ``context``, with the file's path
+    as ``source_file`` and nothing else, and are rejected later on.
+    """
+    parts = []
+    for header, paths in sorted(file_headers(spark, root).items()):
+        names = [name.strip() for name in next(csv.reader([header.lstrip("\ufeff")]), [])]
+        known = set(names) & set(RAW_COLUMNS)
+        if not known:
+            lines = spark.read.text(paths).select(F.col("value").alias("context"),
+                                                  F.col("_metadata.file_path").alias("source_file"))
+            parts.append(lines)
+            continue
+        # A name that comes twice counts once.
+        fields = [name if name in known and name not in names[:i] else f"_{i}" for i, name in enumerate(names)]
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in fields])
+        parts.append(spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
+                     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                     .option("recursiveFileLookup", True).csv(paths).select(*sorted(known)))
+    aligned = spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS]))
+    for part in parts:
+        aligned = aligned.unionByName(part, allowMissingColumns=True)
+    return aligned
 
 
 def empty_to_null(df: DataFrame) -> DataFrame:
@@ -60,11 +76,12 @@ def typed_incidents(raw: DataFrame) -> DataFrame:
     lat = F.col("lat").cast("string").try_cast("double") if dict(df.dtypes)["lat"] == "string" else F.col("lat")
     typed = df.withColumns({"lon": lon, "lat": lat, "_month": parse_month("month"),
                             "file_month": file_month("source_file")})
-    reason = (F.when(F.col("_month").isNull(), F.lit("bad_month"))
+    unnamed = F.coalesce(*[F.col(c).cast("string") for c in RAW_COLUMNS if c not in ("context", "source_file")]).isNull()
+    reason = (F.when(unnamed, F.lit("no_header")).when(F.col("_month").isNull(), F.lit("bad_month"))
               .when(F.col("lon").isNull() != F.col("lat").isNull(), F.lit("half_position"))
               .when((F.abs(F.col("lon")) > 180) | (F.abs(F.col("lat")) > 90), F.lit("position_out_of_range")))
     return (typed.withColumn("reason", reason)
-            .withColumn("is_late", F.col("file_month") > F.col("_month"))
+            .withColumn("is_late", F.coalesce(F.col("file_month") > F.col("_month"), F.lit(False)))
             .withColumn("raw_month", F.col("month")).withColumn("month", F.col("_month")).drop("_month"))
 
 
@@ -74,8 +91,14 @@ def row_digest(cols: list[str]) -> Column:
 
 
 def classify_incidents(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows, typed, with their digest and a quarantine reason (null when valid)."""
-    distinct = empty_to_null(raw.select(*RAW_COLUMNS)).distinct().withColumn("row_digest", row_digest(RAW_COLUMNS))
+    """Distinct raw rows, typed, with their digest and a quarantine reason (null when valid).
+
+    Positions are compared as numbers, so a row read from text and the same row read
+    from a typed table are one row.
+    """
+    number = {c: F.coalesce(F.col(c).cast("string").try_cast("double").cast("string"), F.col(c).cast("string"))
+              for c in ("lon", "lat")}
+    distinct = empty_to_null(raw.select(*RAW_COLUMNS).withColumns(number)).distinct().withColumn("row_digest", row_digest(RAW_COLUMNS))
     return typed_incidents(distinct)
 
 
@@ -107,7 +130,8 @@ def ingest_incident_csvs(spark: SparkSession, root: str, table_path: str, quaran
     append_new_rows(spark, valid, table_path, ["month"])
     append_new_rows(spark, bad, quarantine_path)
     typed.unpersist()
-    return spark.read.parquet(table_path).select(*CLEAN_COLUMNS)
+    # The schema is given, as a table of no rows has no file to take it from.
+    return spark.read.schema(valid.schema).parquet(table_path).select(*CLEAN_COLUMNS)
 
 
 OUTCOME_COLUMNS = ["incident_id", "month", "category", "area_code", "outcome", "source_file"]

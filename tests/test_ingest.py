@@ -120,3 +120,29 @@ def test_outcome_state_updated_in_place_by_batches(spark, odd_dir, tmp_path):
     stepwise = sorted(map(tuple, INC.current_outcomes(spark.read.parquet(path)).collect()))
     whole = sorted(map(tuple, INC.current_outcomes(INC.merge_outcomes(None, inc)).collect()))
     assert stepwise == whole
+
+
+def test_csv_files_with_unlike_headers(spark, tmp_path):
+    wide = COLS + [f"extra{i}" for i in range(17)]
+    row = {**{name: "more" for name in wide}, **_row(2)}
+    _write_csv(tmp_path / "in" / "2022-03" / "short.csv", [c for c in COLS if c != "context"], [_row(1)])
+    _write_csv(tmp_path / "in" / "2022-03" / "wide.csv", wide, [row])
+    (tmp_path / "in" / "2022-03" / "bare.csv").write_text("id9,2022-03,some text\nid8,2022-03,other text\n")
+    got = INC.ingest_incident_csvs(spark, str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "q")).collect()
+    assert sorted((r["incident_id"], r["lon"], r["context"]) for r in got) == [("id1", -0.3, None), ("id2", -0.3, None)]
+    rejected = spark.read.parquet(str(tmp_path / "q")).collect()
+    assert sorted((r["reason"], r["context"]) for r in rejected) == [
+        ("no_header", "id8,2022-03,other text"), ("no_header", "id9,2022-03,some text")]
+
+
+def test_csv_files_without_a_valid_row_give_an_empty_table(spark, tmp_path):
+    _write_csv(tmp_path / "in" / "a.csv", COLS, [_row(1, month="bad")])
+    got = INC.ingest_incident_csvs(spark, str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "q"))
+    assert got.columns == INC.CLEAN_COLUMNS and got.count() == 0
+
+
+def test_typed_and_text_rows_share_their_digest(spark):
+    text = spark.createDataFrame([_row(1, lon="-0.30")])
+    typed = text.withColumn("lon", F.col("lon").cast("double")).withColumn("lat", F.col("lat").cast("double"))
+    digests = [INC.clean_incidents(rows)[0].first()["row_digest"] for rows in (text, typed)]
+    assert digests[0] == digests[1]
