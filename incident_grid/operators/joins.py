@@ -1,25 +1,10 @@
-"""Join helpers: size-checked broadcast and bucketed bounding-box joins."""
+"""Bucketed bounding-box joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Above this many rows a side is joined by shuffle instead of broadcast.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unchanged, so the planner falls back to a shuffle join (with adaptive
-    skew splitting) instead of shipping an unbounded table to every task.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def covering_buckets(df: DataFrame, size: float, prefix: str = "") -> DataFrame:
     """Explode each row to the square buckets its closed bounding box covers.
 
@@ -35,17 +20,16 @@ def covering_buckets(df: DataFrame, size: float, prefix: str = "") -> DataFrame:
 
 
 def bbox_join(left: DataFrame, right: DataFrame, size: float,
-              lp: str = "l_", rp: str = "r_", max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+              lp: str = "l_", rp: str = "r_") -> DataFrame:
     """Candidate pairs whose closed bounding boxes overlap.
 
     Both sides are exploded to covering buckets and equi-joined on the bucket;
     a pair is kept only in the bucket holding the lower-left corner of the
     two boxes' overlap, so each pair appears once without a later distinct.
-    The right side (the bounded one, e.g. boundaries or grid cells) is
-    broadcast when its exploded size is checked to be small.
+    Adaptive execution broadcasts a side that it has measured to be small.
     """
     lb = covering_buckets(left, size, lp)
-    rb = broadcast_if_small(covering_buckets(right, size, rp), max_broadcast_rows)
+    rb = covering_buckets(right, size, rp)
     s = F.lit(float(size))
     ox = F.greatest(F.col(lp + "xmin"), F.col(rp + "xmin"))
     oy = F.greatest(F.col(lp + "ymin"), F.col(rp + "ymin"))

@@ -3,7 +3,7 @@
 Candidate pairs come from a bucketed bounding-box equi-join
 (:func:`incident_grid.operators.joins.bbox_join`); the exact predicate then
 runs on each pair as a column expression. The bounded side (boundaries,
-regions, grid cells) is broadcast only after a row-count check.
+regions, grid cells) is broadcast where adaptive execution measures it to be small.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from incident_grid.functions import geometry as G
 from incident_grid.functions.crs import transform_geometry
 from incident_grid.operators.cleaning import dedup_by_key
 from incident_grid.operators.grid import city_areas, unique_features
-from incident_grid.operators.joins import bbox_join, broadcast_if_small
+from incident_grid.operators.joins import bbox_join
 
 # Tolerances for "on the boundary": degrees for EPSG:4326, metres for EPSG:27700.
 TOL_DEGREES = 1e-11
@@ -55,7 +55,7 @@ def incident_area_check(incidents: DataFrame, area_boundaries: DataFrame,
     summary = every.groupBy("area_code", "lon", "lat").agg(
         F.max("rows").alias("rows"), F.min("hit").alias("containing_area"),
         F.max(F.col("hit") == F.col("area_code")).alias("_inside"))
-    known = broadcast_if_small(area_boundaries.select("area_code", F.lit(True).alias("_known")))
+    known = area_boundaries.select("area_code", F.lit(True).alias("_known"))
     status = (F.when(F.col("area_code").isNull() | F.col("_known").isNull(), F.lit("no_area"))
               .when(F.coalesce(F.col("_inside"), F.lit(False)), F.lit("inside"))
               .otherwise(F.lit("outside")))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from incident_grid.operators.cleaning import city_burglaries
 from incident_grid.operators.grid import GridSpec, cells_touching, city_areas, feature_grid
-from incident_grid.operators.joins import broadcast_if_small
 from incident_grid.plans.census import dominant_categories
 
 COUNT_COLUMNS = ["building_count", "landuse_count", "poi_count", "transport_count"]
@@ -35,7 +34,7 @@ def area_month_panel(incidents: DataFrame, area_boundaries: DataFrame, category:
                      place: str = "Hull") -> DataFrame:
     """Monthly filtered counts per area with the area's boundary attached."""
     counts = area_month_counts_filtered(incidents, category, place)
-    bounds = broadcast_if_small(area_boundaries.select("area_code", "area_name", "name", "label", "geometry"))
+    bounds = area_boundaries.select("area_code", "area_name", "name", "label", "geometry")
     return counts.join(bounds, "area_code").select(
         "area_code", "month", "incident_count", "area_name", "name", "label", "geometry")
 

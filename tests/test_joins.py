@@ -1,12 +1,4 @@
-from pyspark.sql import functions as F
-
-from incident_grid.operators.joins import bbox_join, broadcast_if_small, covering_buckets
-
-
-def test_broadcast_only_below_the_bound(spark):
-    small = spark.range(10)
-    assert broadcast_if_small(small, 100) is not small
-    assert broadcast_if_small(small, 5) is small
+from incident_grid.operators.joins import bbox_join, covering_buckets
 
 
 def test_covering_buckets_closed_boxes(spark):
