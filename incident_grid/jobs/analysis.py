@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incident_grid.jobs.common import (CATEGORY, PLACE, city_areas_bng, derived_table, map_features_bng,
-                                       output_path, study_grid_500, tables, write_table)
+from incident_grid.jobs.common import (CATEGORY, PLACE, city_areas_bng, derived_table, input_digest, map_features_bng,
+                                       study_grid_500, tables, write_table)
 from incident_grid.plans import analysis as AN
 from incident_grid.session import new_work_path
 from incident_grid.plans import census as CE
@@ -56,21 +54,21 @@ def build_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return PA.analysis_table(tables(spark, data_dir).incidents, features, CATEGORY, PLACE)
 
 
-def analysis_table_name(data_dir: str) -> str:
-    """Catalog name of the analysis table loaded from one data folder."""
-    return "analysis_table_" + hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+def analysis_table_name(spark: SparkSession, data_dir: str) -> str:
+    """Catalog name of the analysis table loaded from the present files of a data folder."""
+    return "analysis_table_" + input_digest(spark, data_dir)
 
 
 def load_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the catalog table if absent, append if empty, else leave it; report which."""
-    name = analysis_table_name(data_dir)
+    name = analysis_table_name(spark, data_dir)
     rows = build_analysis_table(spark, data_dir)
     return AN.load_if_empty(spark, rows, name, new_work_path(spark, name))
 
 
 def analysis_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded analysis table, loading it first when the catalog lacks it."""
-    name = analysis_table_name(data_dir)
+    name = analysis_table_name(spark, data_dir)
     if not spark.catalog.tableExists(name):
         load_analysis_table(spark, data_dir)
     return spark.table(name)

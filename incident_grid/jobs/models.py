@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_grid.jobs.analysis import cell_area_features
-from incident_grid.jobs.common import CATEGORY, PLACE, derived_table, output_path, tables, write_table
+from incident_grid.jobs.common import CATEGORY, PLACE, derived_table, input_digest, tables, write_table
 from incident_grid.ml import dense as D
 from incident_grid.ml import forecast as FC
 from incident_grid.ml import frame as MF
@@ -21,10 +19,6 @@ from incident_grid.session import shared_dir
 from incident_grid.sources.requests import validate_requests
 
 
-def _digest(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-
-
 def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
         return MF.model_frame(cell_area_features(spark, data_dir), tables(spark, data_dir).incidents,
@@ -46,8 +40,8 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_path(spark: SparkSession, name: str, data_dir: str) -> str:
-    """Models saved by this application, one folder per model and data folder."""
-    return f"{shared_dir(spark)}/models/{spark.sparkContext.applicationId}/{name}_{_digest(data_dir)}"
+    """Models saved by this application, one folder per model and state of the inputs."""
+    return f"{shared_dir(spark)}/models/{spark.sparkContext.applicationId}/{name}_{input_digest(spark, data_dir)}"
 
 
 def _classifier(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
