@@ -11,6 +11,7 @@ from incident_grid.plans import analysis as AN
 from incident_grid.session import new_work_path
 from incident_grid.plans import census as CE
 from incident_grid.plans import panel as PA
+from incident_grid.plans import rates as RA
 
 # Default query point of the radius search: the city centre used for the heat map.
 CITY_CENTRE_LON = -0.335827
@@ -34,6 +35,12 @@ def census_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(spark, profile, "census_profile")
 
 
+def area_burglary_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly burglaries per 1,000 residents of every city area."""
+    t = tables(spark, data_dir)
+    return RA.area_burglary_rates(t.incidents, t.area_boundaries, t.census_observations, CATEGORY, PLACE)
+
+
 def outer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return CE.outer_merge(tables(spark, data_dir).census_observations)
 
