@@ -7,8 +7,8 @@ with one key; pieces whose key occurs in one document only are set aside.
 
 The other pieces are indexed by key, in cells of bounded size. A cell's pieces form
 shards, each with its own Burrows-Wheeler transform. The transforms are merged by
-refining their interleave: each round sorts the rows by the byte before them and
-steps back by one, after which rows are in order of one more byte. After LENGTH
+refining their interleave: each round sorts the rows by the two bytes before them and
+steps back by two, after which rows are in order of two more bytes. After LENGTH / 2
 rounds equal passages are neighbours; comparing neighbours gives the repeated
 intervals, and the first document of an interval keeps the passage.
 """
@@ -28,8 +28,11 @@ from incident_grid.session import ship_package
 
 LENGTH = 50
 ANCHOR = 16
-CELL_PIECES = 30_000
-SHARD_BYTES = 1 << 19
+#: Small enough for a cell's arrays to stay in a processor's cache during the merge.
+CELL_PIECES = 2_000
+SHARD_BYTES = 1 << 15
+#: Documents whose passages a Python worker holds at a time.
+TEXTS_AT_ONCE = 200
 #: Never occurs in UTF-8 text.
 END = b"\xff"
 
@@ -80,21 +83,22 @@ def merged_suffixes(shards: list[np.ndarray]) -> np.ndarray:
     start = 0
     for data in shards:
         order = sorted_suffixes(data)
-        row = np.empty(len(order), np.int32)
-        row[order] = np.arange(len(order), dtype=np.int32)
+        row = np.empty(len(order), np.intp)
+        row[order] = np.arange(len(order))
         transform.append(data[order - 1])
-        step_back.append(row[order - 1] + np.int32(start))
+        step_back.append(row[order - 1] + start)
         position.append(order + start)
         start += len(data)
-    transform, step_back = np.concatenate(transform), np.concatenate(step_back)
-    rows = np.arange(start, dtype=np.int32)
-    for _ in range(LENGTH):
-        rows = step_back[rows[np.argsort(transform[rows], kind="stable")]]
+    one, step_back = np.concatenate(transform).astype(np.uint16), np.concatenate(step_back)
+    pair, step_back = one.take(step_back) << 8 | one, step_back.take(step_back)
+    rows = np.arange(start)
+    for _ in range(LENGTH // 2):
+        rows = step_back.take(rows.take(np.argsort(pair.take(rows), kind="stable")))
     return np.concatenate(position)[rows]
 
 
-def first_holders(pieces: list[bytes], holders: np.ndarray) -> list[list[tuple[int, int, int]]]:
-    """For each piece, runs (from, until, holder) of its passages by the smallest holder of an equal passage."""
+def first_holders(pieces: list[bytes], holders: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(piece, from, until, holder) of each run of passages whose equals have the same smallest holder."""
     lengths = np.array([len(piece) + 1 for piece in pieces])
     starts = np.cumsum(lengths) - lengths
     shard = starts // SHARD_BYTES
@@ -118,12 +122,14 @@ def first_holders(pieces: list[bytes], holders: np.ndarray) -> list[list[tuple[i
     change[1:] = (np.diff(smallest[passages]) != 0) | (np.diff(piece[passages]) != 0)
     first = passages[change]
     last = np.append(passages[np.flatnonzero(change)[1:] - 1], passages[-1]) + 1
-    runs: list[list[tuple[int, int, int]]] = [[] for _ in pieces]
     base = starts[piece[first]]
-    for at, *run in zip(piece[first].tolist(), (first - base).tolist(), (last - base).tolist(),
-                        smallest[first].tolist()):
-        runs[at].append(tuple(run))
-    return runs
+    return piece[first], first - base, last - base, smallest[first]
+
+
+def small_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.iloc[start:start + TEXTS_AT_ONCE]
 
 
 def release_shuffles(spark: SparkSession) -> None:
@@ -136,7 +142,7 @@ def shared_keys(texts: DataFrame) -> DataFrame:
     """(number, key) of the passage keys of each document that other documents have too."""
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [np.unique(passage_runs(text.encode())[0]) for text in batch["text"]]
             if sum(map(len, found)):
                 yield pd.DataFrame({"number": np.repeat(batch["number"].to_numpy(), list(map(len, found))),
@@ -154,7 +160,7 @@ def cut_pieces(texts: DataFrame, keys: DataFrame) -> DataFrame:
     wanted = keys.groupBy("number").agg(F.collect_set("key").alias("keys"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows, keys, starts, pieces = [], [], [], []
             for row, (text, known) in enumerate(zip(batch["text"], batch["keys"])):
                 data = text.encode()
@@ -184,22 +190,24 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     release_shuffles(spark)
 
     def resolve(cell: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"key": cell["key"], "digest": cell["digest"], "holders": [
-            [dict(zip(("from", "until", "holder"), run)) for run in runs]
-            for runs in first_holders(cell["piece"].tolist(), cell["holder"].to_numpy())]})
-
-    distinct = stored(pieces.groupBy("key", "digest", "piece").agg(F.min("number").alias("holder")), "distinct-pieces")
+        piece, first, until, holder = first_holders(cell["piece"].tolist(), cell["low"].to_numpy())
+        later = holder < cell["high"].to_numpy()[piece]
+        piece = piece[later]
+        return pd.DataFrame({"key": cell["key"].to_numpy()[piece], "digest": cell["digest"].to_numpy()[piece],
+                             "first": first[later], "until": until[later], "holder": holder[later]})
+
+    distinct = stored(pieces.groupBy("key", "digest", "piece")
+                      .agg(F.min("number").alias("low"), F.max("number").alias("high")), "distinct-pieces")
+    release_shuffles(spark)
     cells = max(1, distinct.count() // CELL_PIECES)
-    holders = stored(distinct.groupBy(F.pmod(F.xxhash64("key"), F.lit(cells)).alias("cell")).applyInPandas(
-        resolve, "key bigint, digest bigint, holders array<struct<from: int, until: int, holder: bigint>>"), "holders")
+    runs = stored(distinct.groupBy(F.pmod(F.xxhash64("key"), F.lit(cells)).alias("cell")).applyInPandas(
+        resolve, "key bigint, digest bigint, first int, until int, holder bigint"), "runs")
     release_shuffles(spark)
-    earlier = F.filter("holders", lambda run: run["holder"] < F.col("number"))
-    return (pieces.select("number", "text_hash", "key", "digest", "from").join(holders, ["key", "digest"])
-            .select("number", "text_hash", F.transform(earlier, lambda run: F.struct(
-                (F.col("from") + run["from"]).alias("from"),
-                (F.col("from") + run["until"] + LENGTH - 1).alias("until"))).alias("spans"))
-            .filter(F.size("spans") > 0)
-            .groupBy("number", "text_hash").agg(F.flatten(F.collect_list("spans")).alias("spans")))
+    return (pieces.select("number", "text_hash", "key", "digest", "from").join(runs, ["key", "digest"])
+            .filter("holder < number")
+            .groupBy("number", "text_hash").agg(F.collect_list(F.struct(
+                (F.col("from") + F.col("first")).alias("from"),
+                (F.col("from") + F.col("until") + LENGTH - 1).alias("until"))).alias("spans")))
 
 
 def without_spans(text: str, starts, ends) -> tuple[bytes, int]:
@@ -232,7 +240,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     release_shuffles(docs.sparkSession)
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             kept = [without_spans(*row) for row in zip(batch["text"], batch["starts"], batch["ends"])]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": [len(text.encode()) for text in batch["text"]],
                                 "n_spans": [n for _, n in kept], "kept": [data for data, _ in kept]})
