@@ -14,9 +14,6 @@ from incident_grid.sources import layers as LY
 from incident_grid.streaming import incidents as STI
 from incident_grid.streaming import requests as STR
 
-# Outcome state is bucketed by incident id so a merge rewrites only touched buckets.
-OUTCOME_BUCKETS = 64
-
 
 def ingest_incident_files(spark: SparkSession, csv_root: str) -> DataFrame:
     """Monthly report files under ``csv_root`` into the month-partitioned incident table of that folder."""
@@ -26,24 +23,18 @@ def ingest_incident_files(spark: SparkSession, csv_root: str) -> DataFrame:
 
 
 def apply_outcome_batch(spark: SparkSession, batch: DataFrame, state_path: str) -> None:
-    """Merge one batch of raw incident rows into the outcome state at ``state_path``.
+    """Add one batch of raw incident rows to the outcome state at ``state_path``.
 
-    Only the id buckets present in the batch are read and rewritten
-    (dynamic partition overwrite); the merged rows are checkpointed first so
-    the table is never read and overwritten by the same plan.
+    The state is a log of row versions that is only ever appended to, so a crash
+    loses nothing and a batch applied again changes no result. Read it with
+    ``current_outcomes``; ``compact_outcomes`` drops the copies that replays leave.
     """
-    from incident_grid.sources.sinks import table_exists
-    bucket = F.pmod(F.xxhash64("incident_id"), F.lit(OUTCOME_BUCKETS)).cast("int")
-    incoming = INC.outcome_candidates(batch).withColumn("bucket", bucket)
-    if table_exists(spark, state_path):
-        buckets = [r[0] for r in incoming.select("bucket").distinct().collect()]
-        current = spark.read.parquet(state_path).filter(F.col("bucket").isin(buckets)).drop("bucket")
-        merged = INC.merge_outcomes(current, batch).withColumn("bucket", bucket).checkpoint(eager=True)
-    else:
-        merged = incoming
-    # One writer per bucket keeps one file per bucket instead of one per task and bucket.
-    (merged.repartition(OUTCOME_BUCKETS, "bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_path))
+    INC.outcome_versions(batch).write.mode("append").parquet(state_path)
+
+
+def compact_outcomes(spark: SparkSession, state_path: str, new_path: str) -> None:
+    """Write the distinct versions of the state to a new folder; the old one stays valid until readers move."""
+    INC.distinct_versions(spark.read.parquet(state_path)).write.parquet(new_path)
 
 
 def incident_outcome_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +70,7 @@ def run_count_stream(spark: SparkSession, source_dir: str, work_dir: str | None
     q = STI.area_month_counts_stream(spark, source_dir, f"{work}/table", f"{work}/checkpoint",
                                      max_files_per_trigger)
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/table").select("area_code", "month", "rows", "incident_count")
+    return STI.read_counts(spark, f"{work}/table")
 
 
 def run_request_stream(spark: SparkSession, source_dir: str, model, work_dir: str | None = None,

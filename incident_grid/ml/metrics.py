@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 def confusion_matrix(spark: SparkSession, pred: DataFrame) -> DataFrame:
     """Counts per (actual, predicted), every pair of seen classes included.
 
-    The class list is the distinct label and prediction values; it is bounded
-    by the number of classes, so the zero-filled pairs are built from it
-    directly instead of from a cross join of two tables.
+    The pairs come from one row that lists the distinct classes, unfolded twice on
+    the executors.
     """
     counts = pred.groupBy(F.col("label").alias("actual"), F.col("prediction").alias("predicted")) \
         .agg(F.count(F.lit(1)).alias("n"))
-    classes = sorted({r[0] for r in pred.select(F.col("label").alias("c")).union(
-        pred.select(F.col("prediction").alias("c"))).distinct().collect()})
-    pairs = spark.createDataFrame([(float(a), float(p)) for a in classes for p in classes],
-                                  "actual double, predicted double")
+    classes = (counts.select(F.explode(F.array("actual", "predicted")).alias("class"))
+               .agg(F.collect_set("class").alias("classes")))
+    pairs = (classes.select(F.explode("classes").alias("actual"), "classes").repartition("actual")
+             .select("actual", F.explode("classes").alias("predicted")))
     return (pairs.join(counts, ["actual", "predicted"], "left")
             .select("actual", "predicted", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 

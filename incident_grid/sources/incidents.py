@@ -154,40 +154,36 @@ SELECT incident_id, month, category, area_code, outcome, source_file, versions F
 """
 
 
-def outcome_candidates(rows: DataFrame) -> DataFrame:
-    """Per incident id: the latest published row and the digests of its distinct raw rows."""
-    with_id = rows.filter(F.col("incident_id").isNotNull())
-    digest = row_digest([c for c in RAW_COLUMNS])
-    ranked = F.struct(file_month("source_file").alias("fm"), F.col("outcome").alias("o"),
-                      F.col("source_file").alias("sf"), parse_month("month").alias("month"),
-                      F.col("category").alias("category"), F.col("area_code").alias("area_code"))
-    return (with_id.select("incident_id", ranked.alias("best"), digest.alias("d"))
-            .groupBy("incident_id")
-            .agg(F.max("best").alias("best"), F.array_sort(F.collect_set("d")).alias("digests")))
+def outcome_versions(rows: DataFrame) -> DataFrame:
+    """(incident_id, digest, best) per distinct raw row with an incident id; ``best`` ranks an id's rows.
 
+    The latest file month ranks highest, then the greatest outcome with nulls
+    lowest, then the greatest source file.
+    """
+    best = F.struct(file_month("source_file").alias("fm"), F.col("outcome").alias("o"),
+                    F.col("source_file").alias("sf"), parse_month("month").alias("month"),
+                    F.col("category").alias("category"), F.col("area_code").alias("area_code"))
+    return distinct_versions(rows.filter(F.col("incident_id").isNotNull())
+                             .select("incident_id", row_digest(RAW_COLUMNS).alias("digest"), best.alias("best")))
 
-def merge_outcomes(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge one batch of raw rows into the current per-id state.
 
-    The state keeps the best row (latest file month, then greatest outcome
-    with nulls lowest, then greatest source file) and the set of distinct raw
-    rows seen. Both merge by max and set union, so any batching, any order
-    and any replay give the same state.
-    """
-    incoming = outcome_candidates(batch)
-    if current is None:
-        return incoming
-    both = current.select("incident_id", "best", "digests").unionByName(incoming)
-    return (both.groupBy("incident_id")
-            .agg(F.max("best").alias("best"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("digests"))))
-                 .alias("digests")))
+def distinct_versions(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("incident_id", "digest").agg(F.max("best").alias("best"))
+
+
+def merge_outcomes(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Add one batch of raw rows to the versions seen so far; any batching, order or replay gives the same state."""
+    incoming = outcome_versions(batch)
+    return incoming if current is None else distinct_versions(current.unionByName(incoming))
 
 
-def current_outcomes(state: DataFrame) -> DataFrame:
-    """The per-id table: columns of the kept row and the number of distinct versions."""
+def current_outcomes(versions: DataFrame) -> DataFrame:
+    """The per-id table: columns of the best row and the number of distinct versions."""
+    state = (distinct_versions(versions).groupBy("incident_id")
+             .agg(F.max("best").alias("best"), F.count(F.lit(1)).alias("versions")))
     return state.select("incident_id", F.col("best.month").alias("month"), F.col("best.category").alias("category"),
                         F.col("best.area_code").alias("area_code"), F.col("best.o").alias("outcome"),
-                        F.col("best.sf").alias("source_file"), F.size("digests").cast("long").alias("versions"))
+                        F.col("best.sf").alias("source_file"), "versions")
 
 
 def outcome_mix(current: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from incident_grid.functions.dates import parse_month
 from incident_grid.sources.incidents import CLEAN_COLUMNS, classify_incidents, split_classified
-from incident_grid.sources.sinks import append_new_rows, table_exists
+from incident_grid.sources.sinks import append_new_rows
 from incident_grid.sources.tables import INCIDENTS
 
 
@@ -48,9 +48,9 @@ def area_month_counts_stream(spark: SparkSession, source_dir: str, table_path: s
     """Start the counting stream; returns the running query.
 
     Counts live in Spark's state store (restored from the checkpoint on
-    restart); each micro-batch emits the keys it changed, with their full
-    counts, and those replace the matching rows of the month-partitioned
-    counts table, so replaying a batch writes the same values again.
+    restart). Each micro-batch writes the keys it changed, with their full
+    counts, to a folder of its own, which a replay of that batch replaces; no
+    other batch's rows are touched. :func:`read_counts` takes the latest.
     """
     reader = spark.readStream.schema(INCIDENTS)
     if max_files_per_trigger:
@@ -61,20 +61,16 @@ def area_month_counts_stream(spark: SparkSession, source_dir: str, table_path: s
     counts = rows.groupBy("area_code", "month").agg(F.count(F.lit(1)).alias("rows"),
                                                     F.count("incident_id").alias("incident_count"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        update = batch.select("area_code", "month", "rows", "incident_count")
-        if table_exists(spark, table_path):
-            months = [r[0] for r in update.select("month").distinct().collect()]
-            if not months:
-                return
-            old = spark.read.parquet(table_path).filter(F.col("month").isin(months))
-            kept = old.join(update.select("area_code", "month"), ["area_code", "month"], "left_anti")
-            merged = kept.select(*update.columns).unionByName(update).checkpoint(eager=True)
-            # Rebalancing by month keeps a few well-sized files per month partition.
-            (merged.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("month").parquet(table_path))
-        else:
-            update.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(table_path)
-
-    return (counts.writeStream.outputMode("update").foreachBatch(upsert)
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        (batch.select("area_code", "month", "rows", "incident_count").hint("rebalance")
+         .write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}"))
+
+    return (counts.writeStream.outputMode("update").foreachBatch(write_changes)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def read_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The counts as of the last batch: for each area and month, the row of the latest batch that changed it."""
+    schema = "area_code string, month date, rows bigint, incident_count bigint, batch bigint"
+    return (spark.read.schema(schema).parquet(table_path).groupBy("area_code", "month")
+            .agg(F.max_by("rows", "batch").alias("rows"), F.max_by("incident_count", "batch").alias("incident_count")))

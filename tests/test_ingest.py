@@ -108,8 +108,8 @@ def test_outcome_mix_shares(spark, odd_dir):
     assert mix.agg(F.sum("incidents")).first()[0] == total
 
 
-def test_outcome_state_updated_in_place_by_batches(spark, odd_dir, tmp_path):
-    from incident_grid.jobs.ingest import apply_outcome_batch
+def test_outcome_state_updated_by_batches(spark, odd_dir, tmp_path):
+    from incident_grid.jobs.ingest import apply_outcome_batch, compact_outcomes
     inc = read_table(spark, odd_dir, "incidents")
     fm = F.regexp_extract("source_file", r"^([0-9]{4}-[0-9]{2})/", 1)
     months = sorted(r[0] for r in inc.select(fm).distinct().collect())
@@ -120,6 +120,10 @@ def test_outcome_state_updated_in_place_by_batches(spark, odd_dir, tmp_path):
     stepwise = sorted(map(tuple, INC.current_outcomes(spark.read.parquet(path)).collect()))
     whole = sorted(map(tuple, INC.current_outcomes(INC.merge_outcomes(None, inc)).collect()))
     assert stepwise == whole
+    compact_outcomes(spark, path, str(tmp_path / "compact"))
+    compact = spark.read.parquet(str(tmp_path / "compact"))
+    assert compact.count() == INC.outcome_versions(inc).count() < spark.read.parquet(path).count()
+    assert sorted(map(tuple, INC.current_outcomes(compact).collect())) == whole
 
 
 def test_csv_files_with_unlike_headers(spark, tmp_path):

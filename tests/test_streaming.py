@@ -47,6 +47,19 @@ def test_count_stream_equals_batch(spark, small_dir, tmp_path):
     for _ in range(2):
         q = ST.area_month_counts_stream(spark, src, str(work / "t"), str(work / "c"), max_files_per_trigger=2)
         q.awaitTermination()
-    got = sorted(map(tuple, spark.read.parquet(str(work / "t")).select("area_code", "month", "rows",
-                                                                      "incident_count").collect()))
+    expected = sorted(map(tuple, area_month_counts(df).collect()))
+    assert sorted(map(tuple, ST.read_counts(spark, str(work / "t")).collect())) == expected
+
+
+def test_count_stream_recovers_from_a_crash_while_writing(spark, small_dir, tmp_path):
+    src, table, checkpoint = str(tmp_path / "src"), tmp_path / "t", tmp_path / "c"
+    df = _arrivals(spark, small_dir, src, files=4)
+    ST.area_month_counts_stream(spark, src, str(table), str(checkpoint), max_files_per_trigger=2).awaitTermination()
+    # As after a crash in the last batch: its rows are gone and its commit was never recorded.
+    last = max(int(path.name) for path in (checkpoint / "commits").iterdir() if path.name.isdigit())
+    for path in (*(table / f"batch={last}").iterdir(), checkpoint / "commits" / str(last),
+                 checkpoint / "commits" / f".{last}.crc"):
+        path.unlink(missing_ok=True)
+    ST.area_month_counts_stream(spark, src, str(table), str(checkpoint), max_files_per_trigger=2).awaitTermination()
+    got = sorted(map(tuple, ST.read_counts(spark, str(table)).collect()))
     assert got == sorted(map(tuple, area_month_counts(df).collect()))
