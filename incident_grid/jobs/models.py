@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +13,7 @@ from incident_grid.ml import forecast as FC
 from incident_grid.ml import frame as MF
 from incident_grid.ml import metrics as ME
 from incident_grid.ml import models as MO
-from incident_grid.ml.scoring import score_requests
+from incident_grid.ml.scoring import named_features, score_requests, with_feature_names
 from incident_grid.operators import timeseries as TS
 from incident_grid.session import shared_dir
 from incident_grid.sources.requests import validate_requests
@@ -179,25 +179,29 @@ def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return results
 
 
+_SAVED: set[str] = set()
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the tuned ridge model, load it back and score the test rows with both."""
+    """Save the tuned ridge model with its feature names, load it back and score the test rows with both."""
     _, best, refit = MO.ridge_search(spark, _train_folds(spark, data_dir), MO.RIDGE_SPACE)
     path = _model_path(spark, "scoring_model", data_dir)
-    refit.write().overwrite().save(path)
-    loaded = LinearRegressionModel.load(path)
-    test = MO.with_vector(frame_split(spark, data_dir).filter(F.col("split") == "test"))
-    before = refit.transform(test).select(*MF.KEY, F.col("prediction").alias("prediction_before"))
+    model = with_feature_names(refit, MF.FEATURE_NAMES)
+    model.write().overwrite().save(path)
+    _SAVED.add(path)
+    loaded = PipelineModel.load(path)
+    test = named_features(frame_split(spark, data_dir).filter(F.col("split") == "test"), MF.FEATURE_NAMES)
+    before = model.transform(test).select(*MF.KEY, F.col("prediction").alias("prediction_before"))
     after = loaded.transform(test).select(*MF.KEY, F.col("prediction").alias("prediction_after"))
     return before.join(after, MF.KEY)
 
 
-def scoring_model(spark: SparkSession, data_dir: str):
+def scoring_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The saved ridge model for the present inputs, trained first if this application has not done so."""
     path = _model_path(spark, "scoring_model", data_dir)
-    try:
-        return LinearRegressionModel.load(path)
-    except Exception:
+    if path not in _SAVED:
         model_roundtrip(spark, data_dir)
-        return LinearRegressionModel.load(path)
+    return PipelineModel.load(path)
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
