@@ -87,6 +87,11 @@ def count_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return GR.count_by_cell(spark, map_features_bng(spark, data_dir), spec)
 
 
+def class_count_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buildings of each type, transport points and points of interest of each class, per study cell."""
+    return GR.class_count_by_cell(map_features_bng(spark, data_dir), study_grid_1000(spark, data_dir))
+
+
 def count_by_subcell(spark: SparkSession, data_dir: str, layer: str = "buildings") -> DataFrame:
     spec = study_grid_1000(spark, data_dir)
     return GR.count_by_subcell(spark, map_features_bng(spark, data_dir), spec, layer)

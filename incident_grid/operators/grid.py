@@ -185,6 +185,22 @@ def count_by_cell(spark: SparkSession, feats_bng: DataFrame, spec: GridSpec,
                     F.coalesce(F.col("features"), F.lit(0)).cast("long").alias("features")))
 
 
+def class_count_by_cell(feats_bng: DataFrame, spec: GridSpec,
+                        layers=("buildings", "transport", "pois")) -> DataFrame:
+    """Features per (layer, cell, fclass, type), each counted once as a point; groups without a feature give no row.
+
+    A building stands at its centroid, or at its vertex when it has no area. A
+    cell holds its lower and left edges, not its upper and right ones.
+    """
+    centre, vertex = G.centroid("geometry"), F.col("geometry")["parts"][0][0][0]
+    ix = F.floor((F.coalesce(centre["x"], vertex["x"]) - F.lit(spec.x0)) / F.lit(spec.size))
+    iy = F.floor((F.coalesce(centre["y"], vertex["y"]) - F.lit(spec.y0)) / F.lit(spec.size))
+    return (feats_bng.filter(F.col("layer").isin(list(layers))).withColumns({"ix": ix, "iy": iy})
+            .filter(F.col("ix").between(0, spec.nx - 1) & F.col("iy").between(0, spec.ny - 1))
+            .groupBy("layer", (F.col("ix") * F.lit(spec.ny) + F.col("iy")).alias("grid_index"), "fclass", "type")
+            .agg(F.count(F.lit(1)).alias("features")))
+
+
 def quad_split(cells: DataFrame) -> DataFrame:
     """Four half-size squares per cell: 1 SW, 2 SE, 3 NW, 4 NE, with display labels.
 

@@ -58,6 +58,18 @@ def test_overlay_pieces_sum_to_area(spark):
     assert areas[1] == pytest.approx(2000 * 500 + 1500 * 500 - 200 * 200)
 
 
+def test_class_counts_place_each_feature_once(spark):
+    from incident_grid.operators.grid import class_count_by_cell
+    across = poly([(900, 100), (900, 200), (1200, 200), (1200, 100), (900, 100)])
+    no_area = poly([(1000, 1000)] * 4)
+    outside = poly([(3000, 100), (3000, 200), (3100, 200), (3100, 100), (3000, 100)])
+    df = geoms(spark, [across, across, no_area, outside]).select(
+        F.lit("buildings").alias("layer"), F.lit("building").alias("fclass"),
+        F.when(F.col("id") == 1, "house").alias("type"), F.col("g").alias("geometry"))
+    rows = class_count_by_cell(df, GridSpec(0.0, 0.0, 1000.0, 3, 3)).collect()
+    assert {(r["grid_index"], r["type"]): r["features"] for r in rows} == {(3, None): 1, (3, "house"): 1, (4, None): 1}
+
+
 def test_edge_touch_without_area(spark):
     square = poly([(1000, 0), (1000, 1000), (2000, 1000), (2000, 0), (1000, 0)])
     df = geoms(spark, [square])
