@@ -7,9 +7,9 @@ with one key; pieces whose key occurs in one document only are set aside.
 
 The other pieces are indexed by key, in cells of bounded size. A cell's pieces form
 shards, each with its own Burrows-Wheeler transform. The transforms are merged by
-refining their interleave: each round sorts the rows by the two bytes before them and
-steps back by two, after which rows are in order of two more bytes. After LENGTH / 2
-rounds equal passages are neighbours; comparing neighbours gives the repeated
+refining their interleave: each round sorts the rows by the SYMBOL bytes before them and
+steps back by as many, after which rows are in order of SYMBOL more bytes. After
+LENGTH / SYMBOL rounds equal passages are neighbours; comparing neighbours gives the repeated
 intervals, and the first document of an interval keeps the passage.
 """
 
@@ -28,6 +28,8 @@ from incident_grid.session import ship_package
 
 LENGTH = 50
 ANCHOR = 16
+#: Bytes that one round of the merge adds; LENGTH is a multiple of it.
+SYMBOL = 5
 #: Small enough for a cell's arrays to stay in a processor's cache during the merge.
 CELL_PIECES = 2_000
 SHARD_BYTES = 1 << 15
@@ -65,35 +67,33 @@ def passage_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys[first].view(np.int64), first, np.append(first[1:], len(keys))
 
 
-def sorted_suffixes(data: np.ndarray) -> np.ndarray:
-    """Positions of a shard in order of the bytes that follow, LENGTH or more of them."""
-    rank = np.unique(words_at(data), return_inverse=True)[1]
-    known = 8
-    while known < LENGTH:
-        after = np.zeros_like(rank)
-        after[:-known] = rank[known:] + 1
-        rank = np.unique(rank * (len(data) + 1) + after, return_inverse=True)[1]
-        known *= 2
-    return np.argsort(rank, kind="stable")
+def sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
+    """Positions of a shard in order of the LENGTH bytes that follow, given the symbol at each position."""
+    before = np.roll(np.arange(len(symbols)), SYMBOL)
+    order = np.arange(len(symbols))
+    for _ in range(LENGTH // SYMBOL):
+        order = before.take(order)
+        order = order.take(np.argsort(symbols.take(order), kind="stable"))
+    return order
 
 
-def merged_suffixes(shards: list[np.ndarray]) -> np.ndarray:
-    """Positions in the joined shards in order of their next LENGTH bytes, from the shards' transforms."""
+def merged_suffixes(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Positions in ``data`` in order of their next LENGTH bytes, from the transforms of the shards between ``edges``."""
+    symbols = np.unique(words_at(data) >> np.uint64(64 - 8 * SYMBOL), return_inverse=True)[1]
+    symbols = symbols.astype(np.min_scalar_type(int(symbols.max())))
     transform, step_back, position = [], [], []
-    start = 0
-    for data in shards:
-        order = sorted_suffixes(data)
+    for start, end in zip(edges, edges[1:]):
+        shard = symbols[start:end]
+        order = sorted_suffixes(shard)
         row = np.empty(len(order), np.intp)
         row[order] = np.arange(len(order))
-        transform.append(data[order - 1])
-        step_back.append(row[order - 1] + start)
+        transform.append(shard[order - SYMBOL])
+        step_back.append(row[order - SYMBOL] + start)
         position.append(order + start)
-        start += len(data)
-    one, step_back = np.concatenate(transform).astype(np.uint16), np.concatenate(step_back)
-    pair, step_back = one.take(step_back) << 8 | one, step_back.take(step_back)
-    rows = np.arange(start)
-    for _ in range(LENGTH // 2):
-        rows = step_back.take(rows.take(np.argsort(pair.take(rows), kind="stable")))
+    transform, step_back = np.concatenate(transform), np.concatenate(step_back)
+    rows = np.arange(len(data))
+    for _ in range(LENGTH // SYMBOL):
+        rows = step_back.take(rows.take(np.argsort(transform.take(rows), kind="stable")))
     return np.concatenate(position)[rows]
 
 
@@ -101,13 +101,11 @@ def first_holders(pieces: list[bytes], holders: np.ndarray) -> tuple[np.ndarray,
     """(piece, from, until, holder) of each run of passages whose equals have the same smallest holder."""
     lengths = np.array([len(piece) + 1 for piece in pieces])
     starts = np.cumsum(lengths) - lengths
-    shard = starts // SHARD_BYTES
-    edges = np.append(np.flatnonzero(np.diff(shard, prepend=-1)), len(pieces))
-    shards = [np.frombuffer(END.join(pieces[a:b]) + END, np.uint8) for a, b in zip(edges, edges[1:])]
-    data = np.concatenate(shards)
+    data = np.frombuffer(END.join(pieces) + END, np.uint8)
+    edges = np.append(starts[np.diff(starts // SHARD_BYTES, prepend=-1) > 0], len(data))
     piece = np.repeat(np.arange(len(pieces)), lengths)
     left = (starts + lengths - 1)[piece] - np.arange(len(data))
-    order = merged_suffixes(shards)
+    order = merged_suffixes(data, edges)
     order = order[left[order] >= LENGTH]
     words, new = words_at(data), np.zeros(len(order), bool)
     new[0] = True
@@ -139,17 +137,18 @@ def release_shuffles(spark: SparkSession) -> None:
 
 
 def shared_keys(texts: DataFrame) -> DataFrame:
-    """(number, key) of the passage keys of each document that other documents have too."""
+    """(number, text_hash, key) of the passage keys of each document that a different text has too."""
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in small_batches(batches):
             found = [np.unique(passage_runs(text.encode())[0]) for text in batch["text"]]
             if sum(map(len, found)):
-                yield pd.DataFrame({"number": np.repeat(batch["number"].to_numpy(), list(map(len, found))),
-                                    "key": np.concatenate(found)})
+                rows = np.repeat(np.arange(len(found)), list(map(len, found)))
+                yield pd.DataFrame({"number": batch["number"].to_numpy()[rows],
+                                    "text_hash": batch["text_hash"].to_numpy()[rows], "key": np.concatenate(found)})
 
-    found = texts.select("number", "text").mapInPandas(keys, "number bigint, key bigint")
-    several = stored(found.groupBy("key").agg(F.min("number").alias("low"), F.max("number").alias("high"))
+    found = texts.mapInPandas(keys, "number bigint, text_hash bigint, key bigint")
+    several = stored(found.groupBy("key").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high"))
                      .filter("low < high").select("key"), "shared-keys")
     release_shuffles(texts.sparkSession)
     return found.join(several, "key", "left_semi")
@@ -157,7 +156,7 @@ def shared_keys(texts: DataFrame) -> DataFrame:
 
 def cut_pieces(texts: DataFrame, keys: DataFrame) -> DataFrame:
     """The bytes of each run of passages with one of the keys, with the digest that names them."""
-    wanted = keys.groupBy("number").agg(F.collect_set("key").alias("keys"))
+    wanted = keys.groupBy("number", "text_hash").agg(F.collect_set("key").alias("keys"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in small_batches(batches):
@@ -176,15 +175,30 @@ def cut_pieces(texts: DataFrame, keys: DataFrame) -> DataFrame:
                                     "text_hash": batch["text_hash"].to_numpy()[rows],
                                     "key": np.concatenate(keys), "from": np.concatenate(starts), "piece": pieces})
 
-    return (texts.join(wanted, "number")
+    return (texts.join(wanted, ["number", "text_hash"])
             .mapInPandas(cut, "number bigint, text_hash bigint, key bigint, from int, piece binary")
             .withColumn("digest", F.xxhash64("piece")))
 
 
+def later_copies(texts: DataFrame) -> DataFrame:
+    """(number, text_hash, length) of the documents whose whole text a document with a smaller number has."""
+    digests = stored(texts.select("number", "text_hash", F.octet_length("text").alias("length"),
+                                  F.unhex(F.md5("text")).alias("digest")), "text-digests")
+    first = digests.groupBy("digest").agg(F.min("number").alias("first"), F.max("number").alias("last"))
+    return (digests.join(first.filter("first < last"), "digest").filter("number > first")
+            .select("number", "text_hash", "length").distinct())
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
-    """(number, text_hash, spans): stretches of passages that a document with a smaller number has too."""
+    """(number, text_hash, spans): stretches of passages that a document with a smaller number has too.
+
+    Equal texts are indexed once, for the smallest number; every passage of the others is repeated.
+    """
     spark = texts.sparkSession
-    keys = stored(shared_keys(texts), "keys-by-document")
+    copies = stored(later_copies(texts), "copies")
+    whole = copies.filter(F.col("length") >= LENGTH).select("number", "text_hash", F.array(F.struct(
+        F.lit(0).alias("from"), F.col("length").alias("until"))).alias("spans"))
+    keys = stored(shared_keys(texts).join(copies, ["number", "text_hash"], "left_anti"), "keys-by-document")
     release_shuffles(spark)
     pieces = stored(cut_pieces(texts, keys), "pieces")
     release_shuffles(spark)
@@ -207,7 +221,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
             .filter("holder < number")
             .groupBy("number", "text_hash").agg(F.collect_list(F.struct(
                 (F.col("from") + F.col("first")).alias("from"),
-                (F.col("from") + F.col("until") + LENGTH - 1).alias("until"))).alias("spans")))
+                (F.col("from") + F.col("until") + LENGTH - 1).alias("until"))).alias("spans"))
+            .unionByName(whole))
 
 
 def without_spans(text: str, starts, ends) -> tuple[bytes, int]:

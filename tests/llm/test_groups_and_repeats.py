@@ -118,7 +118,7 @@ def test_repeated_passages_go_to_the_byte(spark, rows):
 def test_merged_transforms_order_all_suffixes():
     random = np.random.default_rng(5)
     shards = [np.append(random.integers(97, 99, size), 255).astype(np.uint8) for size in (300, 120, 41)]
-    order = repeats.merged_suffixes(shards)
+    order = repeats.merged_suffixes(np.concatenate(shards), np.cumsum([0, *map(len, shards)]))
     data = np.concatenate(shards).tobytes()
     full = [data[i:i + repeats.LENGTH] for i in order if data.index(b"\xff", i) - i >= repeats.LENGTH]
     assert full == sorted(full)
