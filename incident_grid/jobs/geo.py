@@ -152,3 +152,16 @@ def cell_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return (frame.join(counts, ["grid_index", "month"], "left")
             .select("grid_index", "ix", "iy", "month", F.coalesce("incidents", F.lit(0)).cast("long").alias("incidents"),
                     "building_count", "landuse_count", "poi_count", "transport_count"))
+
+
+def hot_spot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Getis-Ord Gi* score of filtered burglaries for every 500 m cell that touches a city area, in every month."""
+    from incident_grid.functions.dates import parse_month
+    from incident_grid.plans.hot_spots import hot_spots
+    span = tables(spark, data_dir).incidents.select(parse_month("month").alias("m")).agg(
+        F.min("m").alias("lo"), F.max("m").alias("hi")).first()
+    ny = study_grid_500(spark, data_dir).ny
+    cells = write_table(spark, intersects_join(spark, data_dir).select("grid_index").distinct().select(
+        "grid_index", F.floor(F.col("grid_index") / ny).cast("int").alias("ix"),
+        (F.col("grid_index") % ny).cast("int").alias("iy")), "city_cells")
+    return hot_spots(cells, cell_month_incidents(spark, data_dir), span["lo"], span["hi"])

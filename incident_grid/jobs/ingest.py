@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_grid.jobs.common import output_path, tables, write_table
+from incident_grid.plans.file_audit import file_audit, unreadable_names
 from incident_grid.session import new_work_path, shared_dir
 from incident_grid.sources import incidents as INC
 from incident_grid.sources import layers as LY
@@ -86,3 +87,13 @@ def outcome_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome shares per area and month from the current (latest published) incident rows."""
     state = INC.merge_outcomes(None, tables(spark, data_dir).incidents)
     return INC.outcome_mix(INC.current_outcomes(state))
+
+
+def incident_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing files and repeated, late, rejected and republished rows per force and month.
+
+    Source file names that don't tell month and force are written for review.
+    """
+    incidents = tables(spark, data_dir).incidents
+    write_table(spark, unreadable_names(incidents), "unreadable_file_names")
+    return file_audit(incidents)
