@@ -13,6 +13,7 @@ from incident_grid.ml import forecast as FC
 from incident_grid.ml import frame as MF
 from incident_grid.ml import metrics as ME
 from incident_grid.ml import models as MO
+from incident_grid.ml import outlook as OL
 from incident_grid.ml.scoring import named_features, score_requests, with_feature_names
 from incident_grid.operators import timeseries as TS
 from incident_grid.session import shared_dir
@@ -238,3 +239,13 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     windows, short = FC.backtest_inputs(series)
     write_table(spark, short, "forecast_too_short")
     return write_table(spark, FC.forecast_backtest(windows), "forecast_backtest")
+
+
+def next_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected burglaries of every city area in the coming month; areas with too short a series are written apart."""
+    from incident_grid.session import ship_package
+    ship_package(spark)
+    series = write_table(spark, TS.burglary_monthly_series(tables(spark, data_dir).incidents, PLACE), "monthly_series")
+    short = series.groupBy("area_code").agg(F.count("*").alias("months")).filter("months < 13")
+    write_table(spark, short, "next_month_too_short")
+    return write_table(spark, OL.next_month_forecast(series), "next_month_forecast")
