@@ -5,7 +5,9 @@ ANCHOR-byte substrings, so equal passages have equal keys wherever they stand, a
 neighbouring passages mostly share theirs. Texts are cut into pieces of passages
 with one key; pieces whose key occurs in one document only are set aside.
 
-The other pieces are indexed by key, in cells of bounded size. A cell's pieces form
+The other pieces are indexed by key, in cells of bounded size. A key that very many
+different pieces share, as at the edges of a common passage, is cut again into single
+passages, which are dealt by all their bytes. A cell's pieces form
 shards, each with its own Burrows-Wheeler transform. The transforms are merged by
 refining their interleave: each round sorts the rows by the SYMBOL bytes before them and
 steps back by as many, after which rows are in order of SYMBOL more bytes. After
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incident_grid.llm.storage import stored, table
@@ -32,6 +34,10 @@ ANCHOR = 16
 SYMBOL = 5
 #: Small enough for a cell's arrays to stay in a processor's cache during the merge.
 CELL_PIECES = 2_000
+#: Bytes of different pieces from which on a key is cut into single passages.
+CROWDED_BYTES = 1 << 20
+#: Passages of a piece that are cut out at a time.
+STRETCH = 1_000
 SHARD_BYTES = 1 << 15
 #: Documents whose passages a Python worker holds at a time.
 TEXTS_AT_ONCE = 200
@@ -180,6 +186,28 @@ def cut_pieces(texts: DataFrame, keys: DataFrame) -> DataFrame:
             .withColumn("digest", F.xxhash64("piece")))
 
 
+def single_passages(pieces: DataFrame) -> DataFrame:
+    """(key, digest, low, high, at, passage, passage_digest) of every passage in the distinct pieces."""
+    stretches = F.transform(F.sequence(F.lit(0), F.octet_length("piece") - LENGTH, F.lit(STRETCH)), lambda at: F.struct(
+        at.alias("base"), F.substring("piece", at + 1, F.lit(STRETCH + LENGTH - 1)).alias("stretch")))
+    passages = F.transform(F.sequence(F.lit(0), F.octet_length("stretch") - LENGTH), lambda at: F.struct(
+        (F.col("base") + at).alias("at"), F.substring("stretch", at + 1, F.lit(LENGTH)).alias("passage")))
+    return (pieces.select("key", "digest", "low", "high", F.inline(stretches))
+            .select("key", "digest", "low", "high", F.inline(passages))
+            .withColumn("passage_digest", F.xxhash64("passage")))
+
+
+def runs_of_passages(passages: DataFrame, runs: DataFrame) -> DataFrame:
+    """The runs of single passages as runs of the pieces they were cut from."""
+    found = (passages.select("key", "digest", "high", "at", "passage_digest")
+             .join(runs.select("key", F.col("digest").alias("passage_digest"), "holder"), ["key", "passage_digest"])
+             .filter("holder < high"))
+    place = F.row_number().over(Window.partitionBy("key", "digest", "holder").orderBy("at"))
+    return (found.withColumn("run", F.col("at") - place).groupBy("key", "digest", "holder", "run")
+            .agg(F.min("at").alias("first"), (F.max("at") + 1).alias("until"))
+            .select("key", "digest", "first", "until", "holder"))
+
+
 def later_copies(texts: DataFrame) -> DataFrame:
     """(number, text_hash, length) of the documents whose whole text a document with a smaller number has."""
     digests = stored(texts.select("number", "text_hash", F.octet_length("text").alias("length"),
@@ -213,10 +241,21 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     distinct = stored(pieces.groupBy("key", "digest", "piece")
                       .agg(F.min("number").alias("low"), F.max("number").alias("high")), "distinct-pieces")
     release_shuffles(spark)
-    cells = max(1, distinct.count() // CELL_PIECES)
-    runs = stored(distinct.groupBy(F.pmod(F.xxhash64("key"), F.lit(cells)).alias("cell")).applyInPandas(
+    crowded = stored(distinct.groupBy("key").agg(F.sum(F.octet_length("piece")).alias("bytes"))
+                     .filter(F.col("bytes") > CROWDED_BYTES).select("key"), "crowded-keys")
+    # At most one key for every CROWDED_BYTES of pieces.
+    crowded = F.broadcast(crowded)
+    passages = single_passages(distinct.join(crowded, "key", "left_semi"))
+    repeated = stored(passages.groupBy("key", F.col("passage_digest").alias("digest"), F.col("passage").alias("piece"))
+                      .agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low < high"), "passages")
+    release_shuffles(spark)
+    cells = F.lit(max(1, (distinct.count() + repeated.count()) // CELL_PIECES))
+    indexed = (distinct.join(crowded, "key", "left_anti").withColumn("cell", F.pmod(F.xxhash64("key"), cells))
+               .unionByName(repeated.withColumn("cell", F.pmod(F.xxhash64("key", "digest"), cells))))
+    found = stored(indexed.groupBy("cell").applyInPandas(
         resolve, "key bigint, digest bigint, first int, until int, holder bigint"), "runs")
     release_shuffles(spark)
+    runs = found.join(crowded, "key", "left_anti").unionByName(runs_of_passages(passages, found))
     return (pieces.select("number", "text_hash", "key", "digest", "from").join(runs, ["key", "digest"])
             .filter("holder < number")
             .groupBy("number", "text_hash").agg(F.collect_list(F.struct(

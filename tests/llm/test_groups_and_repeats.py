@@ -115,6 +115,25 @@ def test_repeated_passages_go_to_the_byte(spark, rows):
                   for r in found) == removed_by_every_passage(rows)
 
 
+def test_a_common_passage_is_spread_over_cells(spark, monkeypatch):
+    common = made_up_text(20, 40)
+    texts = [made_up_text(100 + i, 12) + common + made_up_text(300 + i % 30, 12) for i in range(60)]
+    rows = [(i, text, "x") for i, text in enumerate(texts)] + [(60, "-" * 3000, "x"), (61, "-" * 2500 + common, "x")]
+    first_holders = repeats.first_holders
+
+    def bounded(pieces, holders):
+        assert len(pieces) < 40
+        return first_holders(pieces, holders)
+
+    monkeypatch.setattr(repeats, "first_holders", bounded)
+    monkeypatch.setattr(repeats, "CELL_PIECES", 10)
+    monkeypatch.setattr(repeats, "CROWDED_BYTES", 1500)
+    monkeypatch.setattr(repeats, "STRETCH", 7)
+    found = remove_repeats(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((str(r.doc_id), r.n_bytes, r.n_spans, hashlib.sha256(r.kept).hexdigest())
+                  for r in found) == removed_by_every_passage(rows)
+
+
 def test_merged_transforms_order_all_suffixes():
     random = np.random.default_rng(5)
     shards = [np.append(random.integers(97, 99, size), 255).astype(np.uint8) for size in (300, 120, 41)]
