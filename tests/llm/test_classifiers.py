@@ -59,6 +59,26 @@ def test_licences_are_stated_or_inherited(spark):
     assert file_licences(files.limit(0)).count() == 0
 
 
+def test_usual_headers_and_titles_state_licences(spark):
+    gnu = ("# This program is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU General Public "
+           "License as published by\n# the Free Software Foundation{} either version {} of the License, or\n"
+           "# (at your option) any later version.\n#\n# It is useful.\nx = 1")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+           "following conditions\nare met:\n")
+    clause = ("3. Neither the name of the University nor the names of its contributors\n   may be used to endorse or promote "
+              "products derived from this software\n   without specific prior written permission.\n")
+    expected = [(gnu.format(":", ",", 3), "GPL-3.0"), (gnu.format(";", ";", 2), "GPL-2.0"), (bsd, "BSD-2-Clause"),
+                (bsd + clause, "BSD-3-Clause"), ("  GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nmore", "GPL-3.0"),
+                ("GNU GENERAL PUBLIC LICENSE", "GPL-1.0-or-later"), ("// SPDX-License-Identifier: MIT\nint x;", "MIT"),
+                ("# SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"), ("text\nCC BY 4.0\ntext", "CC-BY-4.0"),
+                ("it under the terms of the GNU General Public License as published by", "GPL-1.0-or-later"),
+                ("the general public may modify the version under the bridge", None),
+                ("Komm doch.\nMit.", None)]
+    files = spark.createDataFrame([(f"{i}/a.py", text, i) for i, (text, _) in enumerate(expected)], "path string, text string, number int")
+    found = {row.number: row.licence for row in file_licences(files).collect()}
+    assert [found[i] for i in range(len(expected))] == [licence for _, licence in expected]
+
+
 def value(i):
     return hashlib.sha1(b"%d" % i).hexdigest()
 
