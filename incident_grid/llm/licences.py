@@ -115,7 +115,7 @@ def needed_terms(vectors: list[dict[str, float]], similar_from: float) -> list[s
 
 def stated_licences(files: DataFrame, notices: list[tuple[str, str]], shared: list[tuple[str, str]],
                     similar_from: float) -> DataFrame:
-    """(path, licence, cosine) of each file's closest notice, where it is close enough."""
+    """(path, text_hash, licence, cosine) of each file's closest notice, where it is close enough."""
     licences = [licence for licence, _ in notices + shared]
     rarity, vectors = notice_vectors([text for _, text in notices + shared])
     rows = [{"term": term, "rarity": rarity[term], "shares": [
@@ -127,8 +127,8 @@ def stated_licences(files: DataFrame, notices: list[tuple[str, str]], shared: li
     needed = f"(?<![a-z0-9])({'|'.join(needed_terms(vectors, similar_from))})(?![a-z0-9])"
     lines, sentences = (F.filter(F.split("text", between), lambda passage: passage.rlike(needed))
                         for between in (BETWEEN_PASSAGES, BETWEEN_SENTENCES))
-    file = ["path"]
-    counts = (files.filter("path is not null").select("path", F.lower("text").alias("text"))
+    file = ["path", "text_hash"]
+    counts = (files.filter("path is not null").select("path", F.xxhash64("text").alias("text_hash"), F.lower("text").alias("text"))
               .filter(F.col("text").rlike(needed)).select(*file, F.posexplode(F.array_union(lines, sentences)).alias("passage", "words"))
               .select(*file, "passage", F.explode(F.split("words", BETWEEN_TERMS)).alias("term"))
               .filter("term != ''").groupBy(*file, "passage", "term").count())
@@ -175,18 +175,18 @@ def file_licences(files: DataFrame, notices: list[tuple[str, str]] | None = None
     Returns the columns but text, with licence, cosine, basis (``stated``,
     ``inherited`` or ``none``) and licence_file, which replace columns of those
     names. A null or empty text states nothing; a row without path gets no licence.
-    Rows that repeat a path share the closest notice found under it. Of equally
-    close notices the licence last in the alphabet counts.
+    Different texts under one path are judged apart. Of equally close notices the
+    licence last in the alphabet counts.
     """
     added = ("text", "licence", "cosine", "basis", "licence_file")
     kept = [name for name in files.columns if name not in added]
     own, shared = (notices, []) if notices else (NOTICES, SHARED_NOTICES)
     stated = stated_licences(files, own, shared, similar_from)
-    rows = files.select(*kept, folder_of(F.col("path")).alias("__folder"))
+    rows = files.select(*kept, folder_of(F.col("path")).alias("__folder"), F.xxhash64("text").alias("__text"))
     folders = rows.select(F.col("__folder").alias("folder")).filter("folder is not null").distinct()
     inherited = inherited_licences(folders, stated).select(
         F.col("folder").alias("__folder"), F.col("licence").alias("__inherited"), "licence_file")
-    return (rows.join(stated, "path", "left").join(inherited, "__folder", "left")
+    return (rows.join(stated.withColumnRenamed("text_hash", "__text"), ["path", "__text"], "left").join(inherited, "__folder", "left")
             .select(*kept, F.coalesce("licence", "__inherited").alias("licence"), "cosine",
                     F.when(F.col("licence").isNotNull(), "stated").when(F.col("__inherited").isNotNull(), "inherited")
                     .otherwise("none").alias("basis"),

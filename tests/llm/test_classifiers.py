@@ -79,6 +79,13 @@ def test_usual_headers_and_titles_state_licences(spark):
     assert [found[i] for i in range(len(expected))] == [licence for _, licence in expected]
 
 
+def test_different_texts_under_one_path_are_judged_apart(spark):
+    files = spark.createDataFrame([("a.txt", "Released under the MIT License.", 1), ("a.txt", "plumbers and painters met", 2),
+                                   ("a.txt", "Licensed under the Apache License, Version 2.0.", 3)],
+                                  "path string, text string, number int")
+    assert {row.number: row.licence for row in file_licences(files).collect()} == {1: "MIT", 2: None, 3: "Apache-2.0"}
+
+
 def value(i):
     return hashlib.sha1(b"%d" % i).hexdigest()
 
