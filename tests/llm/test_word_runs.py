@@ -38,7 +38,7 @@ def looping_text(random, size):
 @pytest.mark.parametrize("size", [30, 120, 500, 900])
 def test_runs_equal_those_at_every_distance(size):
     random = np.random.default_rng(size)
-    texts = [looping_text(random, size) for _ in range(12)] + [[], [b"one"]]
+    texts = [looping_text(random, size) for _ in range(30)] + [[], [b"one"]]
     expected = [runs_at_every_distance(words) for words in texts]
     assert find_runs(texts) == expected
     assert sum(map(len, expected)) > 5
