@@ -3,6 +3,7 @@
 Each module holds one operator and the job that applies it to a folder of
 tables: repeated-passage removal, exact top-k search, near-duplicate grouping,
 benchmark decontamination, quality scoring, token counts, sharding, licence
-scans, source mixing and secret scans. Nothing else in the package imports this
+scans, source mixing, secret scans, conversation repair, byte-pair encoding and
+periodic runs. Nothing else in the package imports this
 subpackage.
 """
