@@ -121,6 +121,11 @@ def _ring_terms(g: Column) -> Column:
     return F.flatten(per_part)
 
 
+def ring_area(r: Column) -> Column:
+    """Signed area of a ring, positive when it runs counter-clockwise."""
+    return _ring_sums(r, r[0]["x"], r[0]["y"])["a2"] / F.lit(2.0)
+
+
 def polygon_area(g: Column | str) -> Column:
     """Planar area of all components, holes subtracted.
 

@@ -10,6 +10,7 @@ from incident_grid.functions.crs import transform_geometry
 from incident_grid.jobs.common import (PLACE, city_areas_bng, map_features_bng, study_grid_500, study_grid_1000,
                                        tables, write_table)
 from incident_grid.operators import grid as GR
+from incident_grid.operators import overlay as OV
 from incident_grid.operators import shapes as SH
 from incident_grid.operators import spatial as SP
 
@@ -76,6 +77,12 @@ def overlay_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return GR.overlay_grid(_landuse_bng(spark, data_dir), spec).select("osm_id", "grid_index", "fclass", "area_sq_m")
 
 
+def overlay_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shape of every land-use polygon's part in each 1 km study cell, written in EPSG:27700."""
+    pieces = OV.overlay_pieces(_landuse_bng(spark, data_dir), study_grid_1000(spark, data_dir))
+    return write_table(spark, pieces, "overlay_pieces", epsg=27700)
+
+
 def class_area_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = study_grid_1000(spark, data_dir)
     return GR.class_area_by_cell(_landuse_bng(spark, data_dir), spec).select(

@@ -244,7 +244,21 @@ def count_by_subcell(spark: SparkSession, feats_bng: DataFrame, spec: GridSpec,
                     F.coalesce(F.col("features"), F.lit(0)).cast("long").alias("features")))
 
 
-def overlay_grid(polygons_bng: DataFrame, spec: GridSpec, min_area: float = 1e-6) -> DataFrame:
+def overlap_error() -> Column:
+    """Most square metres that rounding can add to the common area of a shape and a candidate cell.
+
+    Coordinates are exact to 2^-52 of their size, and an edge misplaced by so much
+    shifts the area by its length. Twice the outline of the common bounding box, the
+    error of both its sides and of the sums stays below it. A shape that only touches
+    the cell has no more area than this; a thin piece has.
+    """
+    width = F.least("xmax", "cx1") - F.greatest("xmin", "cx0")
+    height = F.least("ymax", "cy1") - F.greatest("ymin", "cy0")
+    largest = F.greatest(F.abs("cx0"), F.abs("cx1"), F.abs("cy0"), F.abs("cy1"))
+    return F.lit(2.0 ** -49) * largest * (width + height)
+
+
+def overlay_grid(polygons_bng: DataFrame, spec: GridSpec) -> DataFrame:
     """Cut polygons (EPSG:27700, with bounds) by the cells; one row per piece with area.
 
     Candidate cells come from each polygon's bounding box, so no pair of
@@ -253,15 +267,14 @@ def overlay_grid(polygons_bng: DataFrame, spec: GridSpec, min_area: float = 1e-6
     """
     cand = spec.candidate_cells(polygons_bng, mode="overlap")
     area = G.clipped_area("geometry", F.col("cx0"), F.col("cy0"), F.col("cx1"), F.col("cy1"))
-    return (cand.withColumn("area_sq_m", area).filter(F.col("area_sq_m") > F.lit(min_area))
+    return (cand.withColumn("area_sq_m", area).filter(F.col("area_sq_m") > overlap_error())
             .select("osm_id", "grid_index", "ix", "iy", "fclass", "area_sq_m"))
 
 
-def class_area_by_cell(polygons_bng: DataFrame, spec: GridSpec, min_area: float = 1e-6) -> DataFrame:
+def class_area_by_cell(polygons_bng: DataFrame, spec: GridSpec) -> DataFrame:
     """Polygon area per (cell, class) from the overlay pieces."""
-    return (overlay_grid(polygons_bng, spec, min_area)
-            .groupBy("ix", "iy", "grid_index", "fclass").agg(F.sum("area_sq_m").alias("area_sq_m"))
-            .filter(F.col("area_sq_m") > F.lit(min_area)))
+    return (overlay_grid(polygons_bng, spec)
+            .groupBy("ix", "iy", "grid_index", "fclass").agg(F.sum("area_sq_m").alias("area_sq_m")))
 
 
 def cells_touching(areas_bng: DataFrame, spec: GridSpec, key: str = "area_code",
