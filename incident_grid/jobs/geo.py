@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_grid.functions import geometry as G
-from incident_grid.functions.crs import transform_geometry
-from incident_grid.jobs.common import (PLACE, city_areas_bng, map_features_bng, study_grid_500, study_grid_1000,
-                                       tables, write_table)
+from incident_grid.functions.crs import transform_geometry, transform_point
+from incident_grid.functions.dates import parse_month
+from incident_grid.jobs.common import (CATEGORY, PLACE, city_areas_bng, derived_table, map_features_bng,
+                                       study_grid_500, study_grid_1000, tables, write_table)
 from incident_grid.operators import grid as GR
+from incident_grid.operators import nearest as NE
 from incident_grid.operators import overlay as OV
 from incident_grid.operators import shapes as SH
 from incident_grid.operators import spatial as SP
+from incident_grid.operators.cleaning import filter_category_place
+from incident_grid.plans import near_repeat as NR
 
 
 def reproject(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,10 +138,8 @@ def areas_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_month_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filtered burglaries per 500 m study cell and month, by each incident's position."""
-    from incident_grid.jobs.common import CATEGORY
-    from incident_grid.operators.cleaning import city_burglaries
-    rows = city_burglaries(tables(spark, data_dir).incidents, CATEGORY, PLACE).select(
-        "lon", "lat", F.col("month_date").alias("month"))
+    rows = filter_category_place(tables(spark, data_dir).incidents, CATEGORY, PLACE).select(
+        "lon", "lat", parse_month("month").alias("month"))
     return GR.cell_month_counts(rows, study_grid_500(spark, data_dir))
 
 
@@ -148,7 +150,6 @@ def cell_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     Months are generated from the span of parsed months; each cell row is
     exploded to that sequence, so no join of two tables forms the product.
     """
-    from incident_grid.functions.dates import parse_month
     spec = study_grid_500(spark, data_dir)
     span = tables(spark, data_dir).incidents.select(parse_month("month").alias("m")).agg(
         F.min("m").alias("lo"), F.max("m").alias("hi")).first()
@@ -163,7 +164,6 @@ def cell_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_spot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Getis-Ord Gi* score of filtered burglaries for every 500 m cell that touches a city area, in every month."""
-    from incident_grid.functions.dates import parse_month
     from incident_grid.plans.hot_spots import hot_spots
     span = tables(spark, data_dir).incidents.select(parse_month("month").alias("m")).agg(
         F.min("m").alias("lo"), F.max("m").alias("hi")).first()
@@ -172,3 +172,22 @@ def hot_spot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         "grid_index", F.floor(F.col("grid_index") / ny).cast("int").alias("ix"),
         (F.col("grid_index") % ny).cast("int").alias("iy")), "city_cells")
     return hot_spots(cells, cell_month_incidents(spark, data_dir), span["lo"], span["hi"])
+
+
+def nearest_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance from every incident position to the nearest building, land use, point of interest and transport point."""
+    features = map_features_bng(spark, data_dir).filter(F.col("layer").isin(list(GR.FEATURE_GRID_LAYERS)))
+    near = derived_table(spark, "feature_squares", data_dir, lambda: NE.squares_of(
+        features.select("layer", "osm_id", "geometry", "xmin", "ymin", "xmax", "ymax")))
+    positions = (tables(spark, data_dir).incidents.select("lon", "lat").filter("lon is not null and lat is not null")
+                 .distinct().withColumn("p", transform_point("lon", "lat", 4326, 27700)))
+    return (NE.nearest_features(positions.select("lon", "lat", "p.x", "p.y"), near)
+            .select("lon", "lat", "layer", "osm_id", "distance_m"))
+
+
+def near_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City burglaries by distance and months apart, against the number of pairs expected by chance."""
+    rows = filter_category_place(tables(spark, data_dir).incidents, CATEGORY, PLACE).select(
+        "incident_id", parse_month("month").alias("month"), "lon", "lat")
+    burglaries = rows.na.drop().distinct().withColumn("p", transform_point("lon", "lat", 4326, 27700))
+    return NR.near_repeat(write_table(spark, burglaries.select("p.x", "p.y", "month"), "burglary_positions"))

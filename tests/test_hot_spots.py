@@ -1,6 +1,9 @@
 import math
 from datetime import date
 
+from pyspark.sql import functions as F
+
+from incident_grid.jobs import geo
 from incident_grid.plans.hot_spots import hot_spots
 
 
@@ -33,3 +36,8 @@ def test_a_single_cell_has_no_score(spark):
     found = hot_spots(spark.createDataFrame([(0, 0, 0)], "grid_index long, ix int, iy int"),
                       spark.createDataFrame([(0, 0, month, 4)], "ix int, iy int, month date, incidents long"), month, month)
     assert [(r.burglaries, r.neighbours, r.nearby, r.z) for r in found.collect()] == [(4, 1, 4, None)]
+
+
+def test_incidents_without_an_area_code_count(spark, odd_dir):
+    found = geo.hot_spot_cells(spark, odd_dir)
+    assert found.agg(F.sum("burglaries")).first()[0] == 1000
