@@ -2,11 +2,12 @@
 
 A word's tokens do not depend on what stands around it, and few words make up most
 of a corpus, so each distinct word is encoded once. Documents are first written as
-numbers of words. Numbers count the distinct words of a chunk of some megabytes of
-text; only a chunk's distinct words are shuffled, not their occurrences. The rows of
-one word from all chunks meet in one place, where the word is encoded, and its ids
-return to every chunk under the word's number. The numbered documents are stored
-bucketed by chunk, so they stay where they are while the ids come to them.
+numbers of words, which count the distinct words of a chunk of some megabytes of
+text. Only a chunk's distinct words are shuffled, not their occurrences: they are
+dealt to groups by a hash, so that a word from all chunks meets in one place. There it
+is encoded, and its ids return to every chunk in the order of the words' numbers. The
+numbered documents are stored bucketed by chunk, so they stay where they are while
+the ids come to them.
 
 Words end at ASCII white space. That is right for every tokenizer that never joins
 characters across white space and keeps none of it, as one with word ends does.
@@ -16,8 +17,8 @@ from __future__ import annotations
 
 import os
 import uuid
+import zlib
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Text of a chunk. Larger chunks share more words but take more memory: about ten times their text.
 CHUNK_BYTES = 16 << 20
 WORDS_PER_CALL = 1000
+#: Distinct words that a task remembers. With more of them in its groups, some are encoded again.
+MOST_WORDS = 2_000_000
 
 
 def lists(values: np.ndarray, sizes: list[int] | np.ndarray, kind: pa.DataType) -> pa.Array:
@@ -43,67 +46,85 @@ def lists(values: np.ndarray, sizes: list[int] | np.ndarray, kind: pa.DataType)
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, kind))
 
 
-def number_words(docs: DataFrame, text: str, kept: list[str]) -> DataFrame:
-    """Documents as word numbers.
+def number_words(docs: DataFrame, text: str, kept: list[str], groups: int) -> DataFrame:
+    """Documents as word numbers, in chunks.
 
-    ``numbers`` holds a document's words, ``words`` those that are new in its chunk,
-    whose numbers start at ``first``.
+    A chunk's distinct words are dealt to ``groups`` by a hash and numbered group by
+    group. ``__words`` of its first document lists each group's words, joined by spaces.
     """
     schema = T.StructType([docs.schema[name] for name in kept] + T.StructType.fromDDL(
-        "__chunk bigint, __numbers array<int>, __first int, __words array<string>").fields)
+        "__chunk bigint, __numbers array<int>, __words array<string>").fields)
+
+    def numbered(chunk: int, rows: list[pa.RecordBatch], texts: list[np.ndarray], known: dict[bytes, int]):
+        """A finished chunk, its words renumbered by group."""
+        words = list(known)
+        group = np.fromiter((zlib.crc32(word) % groups for word in words), np.int64, len(words))
+        order = np.argsort(group, kind="stable")
+        number = np.empty(len(words), np.int32)
+        number[order] = np.arange(len(words), dtype=np.int32)
+        ends = np.cumsum(np.bincount(group, minlength=groups)).tolist()
+        by_group = [b" ".join([words[i] for i in order[start:end]]).decode() for start, end in zip([0, *ends], ends)]
+        start = 0
+        for batch in rows:
+            part = texts[start:start + batch.num_rows]
+            column = lists(number[np.concatenate(part)], [len(one) for one in part], pa.int32())
+            listed = pa.array([by_group if start + i == 0 else None for i in range(len(part))], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(name) for name in kept] + [pa.array([chunk] * len(part), pa.int64()), column, listed],
+                names=schema.names)
+            start += batch.num_rows
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = TaskContext.get().partitionId() << 32, 0
-        known: dict[bytes, int] = {}
+        rows, texts, known = [], [], {}
         for batch in batches:
-            texts = batch.column(text).cast(pa.binary())
-            chunks, firsts, counts, sizes, numbers, new = [], [], [], [], [], []
+            column, start = batch.column(text).cast(pa.binary()), 0
             for i in range(batch.num_rows):
-                value = texts[i].as_py() or b""
-                if size and size + len(value) > CHUNK_BYTES:
-                    chunk, size, known = chunk + 1, 0, {}
-                size += len(value)
-                first, words = len(known), value.split()
-                numbers.append(np.fromiter([known.setdefault(word, len(known)) for word in words], np.int32, len(words)))
-                # A dictionary keeps its order, so the new words are its last ones.
-                new += [*islice(reversed(known), len(known) - first)][::-1]
-                chunks.append(chunk)
-                firsts.append(first)
-                counts.append(len(words))
-                sizes.append(len(known) - first)
-            words = pa.array(new, pa.binary()).cast(pa.string())
-            offsets = pa.array(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(name) for name in kept]
-                + [pa.array(chunks, pa.int64()), lists(np.concatenate(numbers or [[]]), counts, pa.int32()),
-                   pa.array(firsts, pa.int32()), pa.ListArray.from_arrays(offsets, words)], names=schema.names)
+                words = (column[i].as_py() or b"").split()
+                texts.append(np.fromiter([known.setdefault(word, len(known)) for word in words], np.int32, len(words)))
+                size += len(column[i].as_buffer() or b"")
+                if size >= CHUNK_BYTES:
+                    yield from numbered(chunk, [*rows, batch.slice(start, i + 1 - start)], texts, known)
+                    chunk, size, start = chunk + 1, 0, i + 1
+                    rows, texts, known = [], [], {}
+            if start < batch.num_rows:
+                rows.append(batch.slice(start))
+        if rows:
+            yield from numbered(chunk, rows, texts, known)
 
-    return docs.select(*kept, *([text] if text not in kept else [])).mapInArrow(number, schema)
+    return docs.select(*kept, text).mapInArrow(number, schema)
 
 
 def encode_words(words: DataFrame, definition: str) -> DataFrame:
-    """(__chunk, __number, __ids) of rows (__chunk, __number, __word), encoding each distinct word once."""
+    """(__chunk, __group, __length, __ids) of rows (__chunk, __group, __words).
+
+    ``__ids`` holds compressed integers: the number of words, each word's number of ids,
+    and all ids. ``__length`` is their size in bytes.
+    """
     shared = words.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(shared.value)
-        last, last_ids = None, []
+        known: dict[str, np.ndarray] = {}
         for batch in batches:
-            column = batch.column("__word").dictionary_encode()
-            distinct = column.dictionary.to_pylist()
-            # Rows are sorted by word: only the first word of a batch can have been in the one before.
-            encoded = [last_ids] if distinct and distinct[0] == last else []
-            for start in range(len(encoded), len(distinct), WORDS_PER_CALL):
-                part = tokenizer.encode_batch_fast(distinct[start:start + WORDS_PER_CALL], add_special_tokens=False)
-                encoded += [word.ids for word in part]
-            if distinct:
-                last, last_ids = distinct[-1], encoded[-1]
-            ids = pa.array(encoded, pa.list_(pa.int32())).take(column.indices)
-            yield pa.RecordBatch.from_arrays([batch.column("__chunk"), batch.column("__number"), ids],
-                                             names=["__chunk", "__number", "__ids"])
-
-    return (words.repartition("__word").sortWithinPartitions("__word")
-            .mapInArrow(encode, "__chunk bigint, __number int, __ids array<int>"))
+            for i in range(batch.num_rows):
+                listed = batch.column("__words")[i].as_py().split(" ")
+                if len(known) > MOST_WORDS:
+                    known = {}
+                new = [word for word in listed if word not in known]
+                for start in range(0, len(new), WORDS_PER_CALL):
+                    part = new[start:start + WORDS_PER_CALL]
+                    for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                        known[word] = np.array(found.ids, np.int32)
+                ids = [known[word] for word in listed]
+                numbers = np.concatenate([[len(ids)], [len(one) for one in ids], *ids]).astype("<i4").tobytes()
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("__chunk").slice(i, 1), batch.column("__group").slice(i, 1),
+                     pa.array([len(numbers)], pa.int32()), pa.array([pa.compress(numbers, "zstd", asbytes=True)])],
+                    names=["__chunk", "__group", "__length", "__ids"])
+
+    return (words.repartition("__group")
+            .mapInArrow(encode, "__chunk bigint, __group int, __length int, __ids binary"))
 
 
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
@@ -121,18 +142,23 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFram
 
     name = f"numbered_documents_{uuid.uuid4().hex[:12]}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (number_words(docs, text, kept).write.format("parquet").bucketBy(buckets, "__chunk")
+    (number_words(docs, text, kept, buckets).write.format("parquet").bucketBy(buckets, "__chunk")
      .option("path", new_work_path(spark, "numbered-documents")).option("compression", "zstd").saveAsTable(name))
     numbered = spark.table(name)
-    words = numbered.select("__chunk", "__first", F.posexplode("__words").alias("i", "__word"))
-    ids = encode_words(words.select("__chunk", (F.col("__first") + F.col("i")).alias("__number"), "__word"), definition)
+    words = (numbered.filter("__words is not null").select("__chunk", F.posexplode("__words").alias("__group", "__words"))
+             .filter("__words != ''"))
+    ids = encode_words(words, definition)
 
     schema = T.StructType([docs.schema[name] for name in kept] + [T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
     def look_up(documents: pa.Table, words: pa.Table) -> pa.Table:
         """The ids of one chunk's documents: those of each of their words, by its number."""
-        words = words.sort_by("__number").column("__ids").combine_chunks()
-        ids, offsets = words.flatten().to_numpy(), np.concatenate([[0], np.cumsum(pc.list_value_length(words))])
+        sizes, ids = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+        for group in words.sort_by("__group").to_pylist():
+            numbers = np.frombuffer(pa.decompress(group["__ids"], group["__length"], "zstd"), "<i4")
+            sizes.append(numbers[1:1 + numbers[0]])
+            ids.append(numbers[1 + numbers[0]:])
+        ids, offsets = np.concatenate(ids), np.concatenate([[0], np.cumsum(np.concatenate(sizes), dtype=np.int64)])
         parts = []
         for batch in documents.select([*kept, "__numbers"]).to_batches(max_chunksize=1000):
             column = batch.column("__numbers")
