@@ -68,19 +68,17 @@ def run_incident_stream(spark: SparkSession, source_dir: str, work_dir: str | No
 def run_count_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     work = work_dir or f"{shared_dir(spark)}/streams/area_month_counts"
-    q = STI.area_month_counts_stream(spark, source_dir, f"{work}/table", f"{work}/checkpoint",
-                                     max_files_per_trigger)
-    q.awaitTermination()
-    return STI.read_counts(spark, f"{work}/table")
+    STI.area_month_counts_stream(spark, source_dir, f"{work}/checkpoint", max_files_per_trigger).awaitTermination()
+    return STI.read_counts(spark, f"{work}/checkpoint")
 
 
 def run_request_stream(spark: SparkSession, source_dir: str, model, work_dir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     work = work_dir or f"{shared_dir(spark)}/streams/request_scoring"
-    q = STR.request_scoring_stream(spark, source_dir, model, f"{work}/scores", f"{work}/quarantine",
-                                   f"{work}/checkpoint", max_files_per_trigger=max_files_per_trigger)
+    q = STR.request_scoring_stream(spark, source_dir, model, f"{work}/requests", f"{work}/checkpoint",
+                                   max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/scores").select("request_id", "received_at", "score", "score_3", "label")
+    return STR.read_scores(spark, f"{work}/requests")
 
 
 def outcome_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -206,7 +206,7 @@ def scoring_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    checked = validate_requests(tables(spark, data_dir).model_requests)
+    checked = validate_requests(tables(spark, data_dir).model_requests).drop("payload")
     out = write_table(spark, checked, "validated_requests")
     write_table(spark, out.filter(F.col("reason").isNotNull()), "request_quarantine")
     return out

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from incident_grid.ml.frame import FEATURE_NAMES, KEY
 from incident_grid.ml.metrics import regression_metrics
+from incident_grid.ml.pruning import MinimumSplit
 
 # MLlib grows trees to at most this depth; "no limit" maps to it.
 MAX_TREE_DEPTH = 30
@@ -134,22 +135,20 @@ RIDGE_SPACE = {"alpha": [0.01, 0.1, 1, 10], "fit_intercept": [True, False], "sol
 
 
 def forest_from(p: dict) -> Estimator:
-    """Random-forest regressor for one setting. MLlib has no minimum split size; the
-    leaf minimum maps to ``minInstancesPerNode``."""
-    return RandomForestRegressor(featuresCol="fv", labelCol="label", numTrees=p["n_estimators"],
-                                 maxDepth=p["max_depth"] or MAX_TREE_DEPTH,
-                                 minInstancesPerNode=p["min_samples_leaf"], bootstrap=p["bootstrap"],
-                                 featureSubsetStrategy="all", impurity="variance", maxBins=64, seed=42,
-                                 cacheNodeIds=True)
+    """Random-forest regressor for one setting; the leaf minimum maps to ``minInstancesPerNode``."""
+    return MinimumSplit(RandomForestRegressor(
+        featuresCol="fv", labelCol="label", numTrees=p["n_estimators"], maxDepth=p["max_depth"] or MAX_TREE_DEPTH,
+        minInstancesPerNode=p["min_samples_leaf"], bootstrap=p["bootstrap"], featureSubsetStrategy="all",
+        impurity="variance", maxBins=64, seed=42, cacheNodeIds=True), p["min_samples_split"])
 
 
 def tree_from(p: dict) -> Estimator:
     """One unbagged tree; a one-tree forest without bootstrap carries the feature-subset choice."""
     subset = {None: "all", "sqrt": "sqrt", "log2": "log2"}[p["max_features"]]
-    return RandomForestRegressor(featuresCol="fv", labelCol="label", numTrees=1, bootstrap=False,
-                                 subsamplingRate=1.0, featureSubsetStrategy=subset, impurity="variance",
-                                 maxDepth=p["max_depth"] or MAX_TREE_DEPTH,
-                                 minInstancesPerNode=p["min_samples_leaf"], maxBins=64, seed=42, cacheNodeIds=True)
+    return MinimumSplit(RandomForestRegressor(
+        featuresCol="fv", labelCol="label", numTrees=1, bootstrap=False, subsamplingRate=1.0,
+        featureSubsetStrategy=subset, impurity="variance", maxDepth=p["max_depth"] or MAX_TREE_DEPTH,
+        minInstancesPerNode=p["min_samples_leaf"], maxBins=64, seed=42, cacheNodeIds=True), p["min_samples_split"])
 
 
 def ridge_from(p: dict) -> Estimator:

@@ -1,0 +1,43 @@
+"""A minimum number of rows for a split, which MLlib's trees lack."""
+
+from __future__ import annotations
+
+from pyspark.ml import Estimator, Model
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from incident_grid.session import new_work_path
+
+
+def unsplit_small_nodes(spark: SparkSession, forest: Model, fewest: int) -> Model:
+    """The fitted forest with every node of fewer than ``fewest`` rows turned into a leaf.
+
+    Trees are grown from the top, and how a node is split does not depend on what
+    happens below it. Cutting a full tree therefore gives the tree that would have been
+    grown with this limit. A saved forest is a table of nodes; the cut is made there.
+    """
+    grown, cut = new_work_path(spark, "grown-forest"), new_work_path(spark, "cut-forest")
+    forest.write().save(grown)
+    forest.write().save(cut)
+    node = F.col("nodeData")
+    split = F.struct(F.lit(-1).alias("featureIndex"), F.array().cast("array<double>").alias("leftCategoriesOrThreshold"),
+                     F.lit(-1).alias("numCategories"))
+    leaf = (node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1)).withField("gain", F.lit(-1.0))
+            .withField("split", split))
+    (spark.read.parquet(f"{grown}/data").withColumn("nodeData", F.when(node["rawCount"] < fewest, leaf).otherwise(node))
+     .write.mode("overwrite").parquet(f"{cut}/data"))
+    return type(forest).load(cut)
+
+
+class MinimumSplit(Estimator):
+    """Fits a forest whose nodes are only split when they hold at least ``fewest`` rows."""
+
+    def __init__(self, forest: Estimator, fewest: int):
+        super().__init__()
+        self.forest = forest
+        self.fewest = fewest
+
+    def _fit(self, dataset: DataFrame) -> Model:
+        fitted = self.forest.fit(dataset)
+        # A node that is split holds two rows at least.
+        return fitted if self.fewest <= 2 else unsplit_small_nodes(dataset.sparkSession, fitted, self.fewest)

@@ -43,14 +43,13 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*CLEAN_COLUMNS)
 
 
-def area_month_counts_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
+def area_month_counts_stream(spark: SparkSession, source_dir: str, checkpoint: str,
                              max_files_per_trigger: int | None = None):
     """Start the counting stream; returns the running query.
 
-    Counts live in Spark's state store (restored from the checkpoint on
-    restart). Each micro-batch writes the keys it changed, with their full
-    counts, to a folder of its own, which a replay of that batch replaces; no
-    other batch's rows are touched. :func:`read_counts` takes the latest.
+    The counts table is the stream's own state: each micro-batch updates the areas and
+    months that it holds, in place and in one step with the stream's progress, so a
+    restart neither loses a row nor counts it twice. :func:`read_counts` reads it.
     """
     reader = spark.readStream.schema(INCIDENTS)
     if max_files_per_trigger:
@@ -58,19 +57,12 @@ def area_month_counts_stream(spark: SparkSession, source_dir: str, table_path: s
     rows = (reader.parquet(source_dir)
             .select("area_code", parse_month("month").alias("month"), "incident_id")
             .filter(F.col("area_code").isNotNull() & F.col("month").isNotNull()))
-    counts = rows.groupBy("area_code", "month").agg(F.count(F.lit(1)).alias("rows"),
-                                                    F.count("incident_id").alias("incident_count"))
-
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("area_code", "month", "rows", "incident_count").hint("rebalance")
-         .write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}"))
-
-    return (counts.writeStream.outputMode("update").foreachBatch(write_changes)
+    counts = rows.groupBy("area_code", "month").agg(F.sum(F.lit(1)), F.count("incident_id"))
+    return (counts.writeStream.outputMode("update").format("noop")
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def read_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """The counts as of the last batch: for each area and month, the row of the latest batch that changed it."""
-    schema = "area_code string, month date, rows bigint, incident_count bigint, batch bigint"
-    return (spark.read.schema(schema).parquet(table_path).groupBy("area_code", "month")
-            .agg(F.max_by("rows", "batch").alias("rows"), F.max_by("incident_count", "batch").alias("incident_count")))
+def read_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The counts per area and month as of the stream's last complete batch."""
+    return (spark.read.format("statestore").load(checkpoint).select("key.*", "value.*")
+            .toDF("area_code", "month", "rows", "incident_count"))

@@ -1,9 +1,15 @@
+import json
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
+from incident_grid.ml.scoring import score_requests
 from incident_grid.operators.aggregates import area_month_counts
 from incident_grid.sources import incidents as INC
-from incident_grid.sources.tables import read_table
+from incident_grid.sources.requests import validate_requests
+from incident_grid.sources.tables import MODEL_REQUESTS, read_table
 from incident_grid.streaming import incidents as ST
+from incident_grid.streaming.requests import read_rejected, read_scores, request_scoring_stream
 
 
 def _arrivals(spark, sf_dir, path, files=6):
@@ -43,23 +49,52 @@ def test_replayed_batch_adds_nothing(spark, small_dir, tmp_path):
 def test_count_stream_equals_batch(spark, small_dir, tmp_path):
     src = str(tmp_path / "src")
     df = _arrivals(spark, small_dir, src, files=5)
-    work = tmp_path / "work"
+    checkpoint = str(tmp_path / "c")
     for _ in range(2):
-        q = ST.area_month_counts_stream(spark, src, str(work / "t"), str(work / "c"), max_files_per_trigger=2)
-        q.awaitTermination()
+        ST.area_month_counts_stream(spark, src, checkpoint, max_files_per_trigger=2).awaitTermination()
     expected = sorted(map(tuple, area_month_counts(df).collect()))
-    assert sorted(map(tuple, ST.read_counts(spark, str(work / "t")).collect())) == expected
+    assert sorted(map(tuple, ST.read_counts(spark, checkpoint).collect())) == expected
 
 
-def test_count_stream_recovers_from_a_crash_while_writing(spark, small_dir, tmp_path):
-    src, table, checkpoint = str(tmp_path / "src"), tmp_path / "t", tmp_path / "c"
+def test_count_stream_recovers_from_a_crash_in_its_last_batch(spark, small_dir, tmp_path):
+    src, checkpoint = str(tmp_path / "src"), tmp_path / "c"
     df = _arrivals(spark, small_dir, src, files=4)
-    ST.area_month_counts_stream(spark, src, str(table), str(checkpoint), max_files_per_trigger=2).awaitTermination()
-    # As after a crash in the last batch: its rows are gone and its commit was never recorded.
+    ST.area_month_counts_stream(spark, src, str(checkpoint), max_files_per_trigger=2).awaitTermination()
+    # As after a crash at the end of the last batch: the state is written, but not the commit.
     last = max(int(path.name) for path in (checkpoint / "commits").iterdir() if path.name.isdigit())
-    for path in (*(table / f"batch={last}").iterdir(), checkpoint / "commits" / str(last),
-                 checkpoint / "commits" / f".{last}.crc"):
+    for path in (checkpoint / "commits" / str(last), checkpoint / "commits" / f".{last}.crc"):
         path.unlink(missing_ok=True)
-    ST.area_month_counts_stream(spark, src, str(table), str(checkpoint), max_files_per_trigger=2).awaitTermination()
-    got = sorted(map(tuple, ST.read_counts(spark, str(table)).collect()))
+    ST.area_month_counts_stream(spark, src, str(checkpoint), max_files_per_trigger=2).awaitTermination()
+    got = sorted(map(tuple, ST.read_counts(spark, str(checkpoint)).collect()))
     assert got == sorted(map(tuple, area_month_counts(df).collect()))
+
+
+class FirstFeature:
+    """Stands for a model: predicts the first of the features."""
+
+    def transform(self, rows):
+        return rows.withColumn("prediction", F.col("building_count"))
+
+
+def test_the_earliest_version_of_a_request_counts_in_any_order(spark, tmp_path):
+    # Requests made up for the test: number 1 is changed, 2 is invalid at first, 3 is invalid later.
+    def payload(count):
+        names = ["landuse_count", "poi_count", "transport_count", "latitude", "longitude", "month_of_year"]
+        return json.dumps({"building_count": count} | dict.fromkeys(names, 0))
+    versions = [("1", 5, payload(5)), ("2", 5, payload(7)), ("3", 1, payload(0.2)), ("4", 3, payload(9)),
+                ("1", 2, payload(3)), ("2", 4, "{"), ("3", 9, "{"), ("4", 3, payload(9)), ("1", 8, payload(1))]
+    rows = spark.createDataFrame([(i, datetime(2024, 1, day), "predict_ml", text) for i, day, text in versions],
+                                 MODEL_REQUESTS)
+    expected = [(row.request_id, row.received_at, row.score) for row in
+                score_requests(FirstFeature(), validate_requests(rows).filter("reason is null")).collect()]
+    assert sorted((i, score) for i, _, score in expected) == [("1", 3.0), ("3", 0.2), ("4", 9.0)]
+    for order, parts in (("forwards", [0, 4, 9]), ("backwards", [9, 4, 0])):
+        src, table, checkpoint = (str(tmp_path / order / name) for name in ("src", "requests", "checkpoint"))
+        for start, end in zip(parts, parts[1:]):
+            part = versions[min(start, end):max(start, end)]
+            spark.createDataFrame([(i, datetime(2024, 1, day), "predict_ml", text) for i, day, text in part],
+                                  MODEL_REQUESTS).coalesce(1).write.mode("append").parquet(src)
+            request_scoring_stream(spark, src, FirstFeature(), table, checkpoint).awaitTermination()
+        scores = [(row.request_id, row.received_at, row.score) for row in read_scores(spark, table).collect()]
+        assert sorted(scores) == sorted(expected)
+        assert [(row.request_id, row.reason) for row in read_rejected(spark, table).collect()] == [("2", "bad_json")]
