@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_grid.jobs.common import (CATEGORY, PLACE, city_areas_bng, derived_table, input_digest, map_features_bng,
                                        study_grid_500, tables, write_table)
 from incident_grid.plans import analysis as AN
+from incident_grid.operators.tables import table_query as query_table
 from incident_grid.session import new_work_path
 from incident_grid.plans import census as CE
 from incident_grid.plans import panel as PA
@@ -132,6 +135,27 @@ def radius_search(spark: SparkSession, data_dir: str, lon: float = CITY_CENTRE_L
     return AN.radius_search(analysis_source(spark, data_dir), lon, lat, radius, 100)
 
 
+#: Open cases per street; an incident that the table repeats for several cells counts once.
+OPEN_CASES_SQL = """
+SELECT location, COUNT(DISTINCT incident_id) AS incidents
+FROM analysis_table
+WHERE outcome = :outcome AND month BETWEEN :first AND :last
+GROUP BY location
+"""
+OPEN_CASES = {"outcome": "Under investigation", "first": date(2023, 1, 1), "last": date(2023, 12, 1)}
+
+
+def table_query(spark: SparkSession, data_dir: str, sql: str = OPEN_CASES_SQL, **values) -> DataFrame:
+    """A client's own SQL over the loaded analysis table, with a value for each ``:name`` in it.
+
+    Values are passed apart from the text and never read as SQL. Without a text of
+    one's own, open cases per street.
+    """
+    if sql == OPEN_CASES_SQL:
+        values = OPEN_CASES | values
+    return query_table(spark, analysis_source(spark, data_dir), sql, "analysis_table", **values)
+
+
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """Busiest areas of the analysis table, built straight from the inputs."""
     return AN.top_areas(build_analysis_table(spark, data_dir), 10)

@@ -16,7 +16,7 @@ from incident_grid.ml import models as MO
 from incident_grid.ml import outlook as OL
 from incident_grid.ml.scoring import named_features, score_requests, with_feature_names
 from incident_grid.operators import timeseries as TS
-from incident_grid.session import shared_dir
+from incident_grid.session import shared_dir, ship_package
 from incident_grid.sources.requests import validate_requests
 
 
@@ -232,20 +232,41 @@ def dense_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.score_positions(model, stats, valid)
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    from incident_grid.session import ship_package
+def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly burglaries of every city area and of the whole city, written once per application."""
+    return derived_table(spark, "monthly_series", data_dir, lambda: FC.with_city(
+        TS.burglary_monthly_series(tables(spark, data_dir).incidents, PLACE)))
+
+
+def backtests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest of every series, trained once per application."""
     ship_package(spark)
-    series = TS.burglary_monthly_series(tables(spark, data_dir).incidents, PLACE).cache()
-    windows, short = FC.backtest_inputs(series)
+    return derived_table(spark, "backtests", data_dir, lambda: FC.forecast_backtest(
+        FC.backtest_inputs(monthly_series(spark, data_dir))[0]))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest of every city area; areas with too short a series or a failed training are written apart."""
+    _, short = FC.backtest_inputs(monthly_series(spark, data_dir))
     write_table(spark, short, "forecast_too_short")
-    return write_table(spark, FC.forecast_backtest(windows), "forecast_backtest")
+    forecasts, failed = FC.split_failed(backtests(spark, data_dir).filter(F.col("area_code") != FC.CITY))
+    write_table(spark, failed, "forecast_failed")
+    return write_table(spark, forecasts, "forecast_backtest")
+
+
+def forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest that each valid forecast request asks for; invalid requests are written with their reason."""
+    checked = validate_requests(tables(spark, data_dir).model_requests).filter(F.col("route") == "forecast")
+    checked = write_table(spark, checked, "forecast_requests_checked")
+    write_table(spark, checked.filter(F.col("reason").isNotNull()), "forecast_request_quarantine")
+    valid = checked.filter(F.col("reason").isNull()).select("request_id", "received_at", "payload")
+    return FC.answer_requests(valid, monthly_series(spark, data_dir), backtests(spark, data_dir))
 
 
 def next_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected burglaries of every city area in the coming month; areas with too short a series are written apart."""
-    from incident_grid.session import ship_package
     ship_package(spark)
-    series = write_table(spark, TS.burglary_monthly_series(tables(spark, data_dir).incidents, PLACE), "monthly_series")
+    series = monthly_series(spark, data_dir).filter(F.col("area_code") != FC.CITY)
     short = series.groupBy("area_code").agg(F.count("*").alias("months")).filter("months < 13")
     write_table(spark, short, "next_month_too_short")
     return write_table(spark, OL.next_month_forecast(series), "next_month_forecast")
