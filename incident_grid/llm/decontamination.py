@@ -36,10 +36,12 @@ def code_points(text: str) -> np.ndarray:
 
 
 def gram_hashes(points: np.ndarray, q: int) -> np.ndarray:
-    count = max(len(points) - q + 1, 0)
-    hashes = np.zeros(count, np.uint64)
-    for i in range(q):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + points[i:i + count]
+    """A hash of every ``q`` neighbouring characters, put together from those of half the length."""
+    hashes, width = points.astype(np.uint64), 1
+    while width < q:
+        step = min(width, q - width)
+        hashes = hashes[:-step] * np.uint64(pow(0x9E3779B97F4A7C15, width, 1 << 64)) + hashes[step:]
+        width += step
     return hashes ^ (hashes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -94,9 +96,10 @@ class ItemIndex:
         at, found = at[known], found[known]
         count = self.count[found]
         posting = np.arange(count.sum()) + np.repeat(self.first[found] - np.cumsum(count) + count, count)
-        item, diagonal = self.item[posting], np.repeat(at, count) - self.offset[posting]
+        item, offset = self.item[posting], self.offset[posting]
+        diagonal = np.repeat(at, count) - offset
         enough = np.bincount(item, minlength=len(self.ids))[item] >= self.needed[item]
-        item, diagonal = item[enough], diagonal[enough]
+        every = item, offset, diagonal = item[enough], offset[enough], diagonal[enough]
         # Bands of 2w diagonals begin every w, so any w neighbours lie in one of them.
         width = self.edits + 1
         band = diagonal // width[item]
@@ -109,6 +112,10 @@ class ItemIndex:
             if best.get(i, (1, 0))[0] == 0:
                 continue
             reach = 2 * int(width[i])
+            # A text that repeats itself has one q-gram of the item many times, which counts once.
+            inside = (every[0] == i) & (every[2] >= start) & (every[2] < start + reach)
+            if len(np.unique(every[1][inside])) < self.needed[i]:
+                continue
             exact = text.find(self.texts[i], max(start, 0), max(start, 0) + reach + len(self.texts[i]))
             edits = (0, exact) if exact >= 0 else banded_edits(self.points[i], points, start, reach)
             if edits[0] <= self.edits[i]:
