@@ -224,12 +224,13 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
-    model, stats, metrics = D.fit_dense(D.training_rows(t.incidents))
+    rows = write_table(spark, D.training_rows(t.incidents), "dense_rows")
+    weights, stats, metrics = D.fit_dense(write_table(spark, D.split_rows(rows), "dense_split"))
     write_table(spark, metrics, "dense_classifier_test_metrics")
     requests = validate_requests(t.model_requests)
     write_table(spark, requests.filter(F.col("reason").isNotNull()), "dense_request_quarantine")
     valid = requests.filter((F.col("route") == "predict_deep") & F.col("reason").isNull())
-    return D.score_positions(model, stats, valid)
+    return D.score_positions(weights, stats, valid)
 
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
