@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from incident_grid.llm.storage import stored, table
+from incident_grid.llm.storage import Stored, stored, table
 from incident_grid.session import ship_package
 
 LENGTH = 50
@@ -226,9 +226,10 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     copies = stored(later_copies(texts), "copies")
     whole = copies.filter(F.col("length") >= LENGTH).select("number", "text_hash", F.array(F.struct(
         F.lit(0).alias("from"), F.col("length").alias("until"))).alias("spans"))
-    keys = stored(shared_keys(texts).join(copies, ["number", "text_hash"], "left_anti"), "keys-by-document")
+    keys = Stored(shared_keys(texts).join(copies, ["number", "text_hash"], "left_anti"), "keys-by-document", "zstd")
     release_shuffles(spark)
-    pieces = stored(cut_pieces(texts, keys), "pieces")
+    pieces = stored(cut_pieces(texts, keys.table), "pieces", "zstd")
+    keys.discard()
     release_shuffles(spark)
 
     def resolve(cell: pd.DataFrame) -> pd.DataFrame:
@@ -239,7 +240,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
                              "first": first[later], "until": until[later], "holder": holder[later]})
 
     distinct = stored(pieces.groupBy("key", "digest", "piece")
-                      .agg(F.min("number").alias("low"), F.max("number").alias("high")), "distinct-pieces")
+                      .agg(F.min("number").alias("low"), F.max("number").alias("high")), "distinct-pieces", "zstd")
     release_shuffles(spark)
     crowded = stored(distinct.groupBy("key").agg(F.sum(F.octet_length("piece")).alias("bytes"))
                      .filter(F.col("bytes") > CROWDED_BYTES).select("key"), "crowded-keys")

@@ -1,10 +1,11 @@
 """Secrets in documents, told from look-alikes by a random forest.
 
-Any long run of letters and digits may be a secret: an access token, but also a
-checksum, an identifier or a file name. Each candidate is described by its length,
-how often it changes between letters, capitals and digits, how much of it is made of
-words, where its file lies and which words stand beside it. A random forest trained
-on labelled findings removes the false ones.
+Candidates are long runs of letters and digits, whatever is assigned to a word like
+password or token, and passwords in addresses. Many are harmless: a checksum, an identifier, a file name,
+a placeholder or a variable. Each candidate is described by its length, how often it
+changes between letters, capitals, digits and signs, how much of it is made of words,
+where its file lies and which words stand beside it. A random forest trained on
+labelled findings removes the false ones.
 """
 
 from __future__ import annotations
@@ -21,7 +22,12 @@ from pyspark.sql import functions as F
 
 from incident_grid.session import ship_package
 
-CANDIDATE = re.compile(r"(?<![0-9A-Za-z+/_\-])[0-9A-Za-z+/_\-]{16,}={0,2}")
+RUN = re.compile(r"(?<![0-9A-Za-z+/_\-])(?=[0-9+/_\-]*[A-Za-z])(?=[A-Za-z+/_\-]*[0-9])[0-9A-Za-z+/_\-]{16,}={0,2}")
+ASSIGNED = re.compile(
+    r"""(?i)(?:passw(?:or)?d|passphrase|pwd|secret|token|api[_\- ]?key|access[_\- ]?key|private[_\- ]?key|credentials?|auth)
+        [\w\-]{0,20}["'`]?(?:\s{0,3}(?:is)?\s{0,3}(?:=>|:=|=|:)\s{0,3}["'`]?|\s{1,3}["'`])(?:(?:bearer|basic)\s{1,3})?
+        ([^\s"'`<>]{4,})""", re.VERBOSE)
+IN_ADDRESS = re.compile(r"(?i)(?<![a-z0-9])[a-z][a-z0-9+.\-]{1,20}://[^\s:/@\"']{0,100}:([^\s/@\"']{3,200})@")
 WORD = re.compile(r"[A-Za-z]+")
 LETTERS_ONLY = re.compile(r"(?<![^\s(\"'])[A-Za-z]{4,}(?![^\s.,;:!?)\"'])")
 CONTEXT_CHARS = 60
@@ -30,19 +36,21 @@ SECRET_WORDS = {"token", "secret", "password", "passwd", "pwd", "key", "apikey",
 HARMLESS_WORDS = {"commit", "sha", "sha1", "sha256", "md5", "hash", "digest", "checksum", "integrity", "uuid", "id",
                   "revision", "build", "version", "etag", "file", "path", "url", "href", "src", "import"}
 HARMLESS_PATH = re.compile(r"(?i)(^|[/_.\-])(tests?|examples?|samples?|fixtures?|docs?|lock|min|dist)([/_.\-]|$)")
+PLACEHOLDERS = re.compile(r"(?i)example|sample|dummy|placeholder|change_?me|your|here|insert|todo|none|null|true|false|xxxx|\*\*\*")
+VARIABLE = re.compile(r"[$({\[]|^[a-z_]\w*\.[a-z_]\w*")
 TREES = 60
 DEPTH = 8
 CONFIRMED_FROM = 0.5
 
 
 def character_kinds(text: str) -> np.ndarray:
-    codes = np.frombuffer(text.encode("ascii"), np.uint8)
-    return np.select([codes < 48, codes < 58, codes < 91, codes == 95], [0, 1, 2, 0], 3)
+    """0 for signs, 1 for digits, 2 for capitals, 3 for other letters."""
+    return np.array([1 if c.isdigit() else 2 if c.isupper() else 3 if c.isalpha() else 0 for c in text])
 
 
 def describe(text: str, start: int, end: int, path: str | None, words: set[str]) -> list[float]:
     """Features of the candidate text[start:end]; ``words`` are those the text uses on their own."""
-    found = text[start:end].rstrip("=")
+    found = text[start:end].rstrip("=") or text[start:end]
     kinds = character_kinds(found)
     _, counts = np.unique(list(found), return_counts=True)
     share = counts / len(found)
@@ -54,17 +62,27 @@ def describe(text: str, start: int, end: int, path: str | None, words: set[str])
     after = text[end:end + 1]
     last = before.rstrip()[-1:] if before else ""
     return [float(value) for value in (
-        len(found), np.mean(kinds[1:] != kinds[:-1]), np.mean(kinds == 1), np.mean(kinds == 2), np.mean(kinds == 0),
-        -(share * np.log2(share)).sum(), covered / len(found),
+        len(found), np.mean(kinds[1:] != kinds[:-1]) if len(found) > 1 else 0, np.mean(kinds == 1), np.mean(kinds == 2),
+        np.mean(kinds == 0), -(share * np.log2(share)).sum(), covered / len(found),
         bool(path and HARMLESS_PATH.search(path)), (path or "").count("/"),
         any(word in SECRET_WORDS for word in near), any(word in HARMLESS_WORDS for word in near),
-        last in ("\"", "'", "`") and after == last, last in ("=", ":") or before.rstrip("\"'` ")[-1:] in ("=", ":"))]
+        last in ("\"", "'", "`") and after == last, last in ("=", ":") or before.rstrip("\"'` ")[-1:] in ("=", ":"),
+        bool(PLACEHOLDERS.search(found)), bool(VARIABLE.search(found)), after == "@" and "://" in before)]
 
 
 def candidates(text: str | None) -> list[tuple[int, int]]:
-    """Where the text has long runs of letters and digits that hold both."""
-    return [match.span() for match in CANDIDATE.finditer(text or "")
-            if re.search(r"\d", match.group()) and re.search("[A-Za-z]", match.group())]
+    """Where the text may hold secrets, in order. Of overlapping places the one that starts first counts."""
+    text = text or ""
+    spans = [match.span() for match in RUN.finditer(text)]
+    spans += [match.span(1) for match in IN_ADDRESS.finditer(text)]
+    for match in ASSIGNED.finditer(text):
+        start, end = match.span(1)
+        spans.append((start, start + len(match.group(1).rstrip(".,;)]}")) or end))
+    found: list[tuple[int, int]] = []
+    for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if end > start and (not found or start >= found[-1][1]):
+            found.append((start, end))
+    return found
 
 
 def findings(files: DataFrame, kept: list[str]) -> DataFrame:

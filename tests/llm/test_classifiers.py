@@ -107,5 +107,20 @@ def test_secrets_are_told_from_lookalikes(spark):
     assert find_secrets(files.limit(0), labelled).count() == 0
 
 
-def test_candidates_hold_letters_and_digits():
-    assert candidates("1234567890123456 abcdefghijklmnopqr abcdefgh12345678") == [(36, 52)]
+def test_candidates():
+    # Credentials made up for the test.
+    def found(text):
+        return [text[start:end] for start, end in candidates(text)]
+    assert found("1234567890123456 abcdefghijklmnopqr abcdefgh12345678") == ["abcdefgh12345678"]
+    assert found("password=Tr0ub4dor&3") == ["Tr0ub4dor&3"]
+    assert found("password: correcthorsebatterystaple, and") == ["correcthorsebatterystaple"]
+    assert found('"db_password" : "pässwörd!"') == ["pässwörd!"]
+    assert found("postgres://app:s3c:ret@db.internal/x") == ["s3c:ret"]
+    assert found("DB_TOKEN=12345678901234567890") == ["12345678901234567890"]
+    assert found("my secret: abc1, token = abcdefgh12345678ijkl") == ["abc1", "abcdefgh12345678ijkl"]
+    assert found("the password is lost") == found("a " * 1000) == found(None) == found("") == []
+
+
+def test_very_long_texts_are_searched_whole(spark):
+    text = "x" * 300_000 + " " + "a1-" * 50_000 + " token" * 20_000 + ' token = "' + value(1) + '"'
+    assert candidates(text)[-1] == (len(text) - 41, len(text) - 1)
