@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_grid.llm.storage import table
-from incident_grid.session import new_work_path, ship_package
+from incident_grid.session import shared_dir, ship_package
 from incident_grid.sources.sinks import table_exists
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -90,12 +90,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_path: str, text: st
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, marking those over 512 tokens.
 
-    The tokenizer is read from the folder that ``TOKENIZER_DIR`` names. Each call
-    fills a cache of its own.
+    The tokenizer is read from the folder that ``TOKENIZER_DIR`` names. The cache lies
+    below ``spark.checkpoint.dir`` and serves all later calls.
     """
     text = F.coalesce("text", F.lit(""))
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     counted = count_tokens(docs.withColumn("n_bytes", F.octet_length(text).cast("long")),
                            os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE),
-                           new_work_path(spark, "token-counts"))
+                           f"{shared_dir(spark)}/token-counts")
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))

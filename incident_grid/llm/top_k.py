@@ -123,7 +123,7 @@ def search_block(vectors: DataFrame, query_rows: list, k: int) -> DataFrame:
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, queries_per_block: int = QUERIES_PER_BLOCK) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest integer inner product for each row of ``queries``.
 
-    Both tables hold ``id`` (bigint) and ``vector`` (array of bigint). A row is
+    Both tables hold ``id`` (bigint, unique) and ``vector`` (array of bigint). A row is
     not its own neighbour. Ties go to the smaller id; fewer than ``k`` other rows
     are all returned. Vectors of unlike length are padded with zeros. Queries are
     sent to the executors in blocks of ``queries_per_block``, each of which reads
@@ -141,14 +141,19 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, queries_per_block:
             .select("query_id", "rank", "vec_id", "score"))
 
 
+def one_per_id(vectors: DataFrame) -> DataFrame:
+    """Of the rows that repeat an id, the one with the smallest vector; rows without id are left out."""
+    return vectors.filter("id is not null").groupBy("id").agg(F.min("vector").alias("vector"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one, by inner product of components in 256ths.
 
     Vectors that are null or hold null or non-finite components take no part.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = stored(
+    vectors = stored(one_per_id(
         table(spark, data_dir, "embeddings").filter(F.col("embedding").isNotNull() & F.coalesce(finite, F.lit(False)))
         .select(F.col("vec_id").alias("id"),
-                F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector")), "vectors")
+                F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))), "vectors")
     return top_k(vectors, vectors.filter(F.col("id") % 50 == 0), k=5)

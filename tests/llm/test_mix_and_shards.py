@@ -6,10 +6,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from incident_grid.llm import token_counts
 from incident_grid.llm.mixing import mix, mixed_documents, tilted_rates
 from incident_grid.llm.sharding import assign_shards
-from incident_grid.llm.token_counts import TOKENIZER_FILE, count_tokens
-from incident_grid.llm.top_k import top_k
+from incident_grid.llm.token_counts import TOKENIZER_FILE, count_tokens, document_tokens
+from incident_grid.llm.top_k import one_per_id, top_k
 from incident_grid.session import new_work_path
 
 
@@ -133,3 +134,21 @@ def test_top_k_equals_all_pairs(spark):
     few = rows.filter("id in (0, 1, 2)")
     assert top_k(few, few, k=5).count() == 6
     assert top_k(rows.limit(0), rows.limit(0)).count() == 0
+
+
+def test_repeated_vectors_count_once(spark):
+    rows = spark.createDataFrame([(1, [5]), (1, [5]), (1, [2]), (2, [7]), (2, [7]), (None, [9]), (3, [1])],
+                                 "id bigint, vector array<bigint>")
+    vectors = one_per_id(rows)
+    assert sorted(map(tuple, vectors.collect())) == [(1, [2]), (2, [7]), (3, [1])]
+    found = top_k(vectors, vectors, k=2).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2, 14), (1, 2, 3, 2), (2, 1, 1, 14), (2, 2, 3, 7), (3, 1, 2, 7), (3, 2, 1, 2)]
+
+
+def test_later_calls_use_the_counts_of_earlier_ones(spark, small_dir, monkeypatch):
+    first = sorted(document_tokens(spark, small_dir).collect())
+    encoded = []
+    monkeypatch.setattr(token_counts, "encoded_lengths",
+                        lambda misses, definition: encoded.append(misses.count()) or spark.createDataFrame(
+                            [], "digest string, n_tokens bigint"))
+    assert sorted(document_tokens(spark, small_dir).collect()) == first and encoded == [0]
