@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_grid.functions.text import point_wkt as wkt
-from incident_grid.jobs.common import CATEGORY, PLACE, tables
+from incident_grid.jobs.common import CATEGORY, PLACE, tables, write_table
 from incident_grid.operators import aggregates as A
 from incident_grid.operators import timeseries as TS
 from incident_grid.operators.cleaning import filter_category_place as _filter
@@ -97,7 +97,7 @@ def chronological_split(spark: SparkSession, data_dir: str, fraction: float = 0.
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    series = TS.burglary_monthly_series(tables(spark, data_dir).incidents, PLACE)
+    series = write_table(spark, TS.burglary_monthly_series(tables(spark, data_dir).incidents, PLACE), "monthly_series")
     split = TS.chronological_split(TS.lag_sequences(series, 12), 0.8)
     return TS.minmax_scale(series, split)
 

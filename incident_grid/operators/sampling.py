@@ -15,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from incident_grid.session import new_work_path
+
 SIGN_BIT = -(2 ** 63)
 
 
@@ -82,44 +84,59 @@ def mark_lowest(df: DataFrame, quota: int, hash_col: str, tiebreak: list[str],
     return rest.unionByName(boundary_rows)
 
 
-def sample_fraction(df: DataFrame, fraction: float = 0.04, seed: int = 42,
-                    chunk: int = 10_000) -> DataFrame:
+def _row_digests(df: DataFrame, seed: int) -> DataFrame:
+    """``df`` with two 64-bit digests of each row; the second also tells a null from a missing neighbour."""
+    flagged = [part for c in df.columns for part in (F.col(c).isNull(), F.col(c))]
+    return df.select("*", seeded_hash(seed, *df.columns).alias("_h"), seeded_hash(seed + 1, *flagged).alias("_h2"))
+
+
+def sample_fraction(df: DataFrame, fraction: float = 0.04, seed: int = 42, chunk: int = 10_000,
+                    broadcast_rows: int = 1_000_000) -> DataFrame:
     """Exactly ``round(fraction * n)`` rows (halves to even), without replacement.
 
-    Identical rows are interchangeable, so rows are first grouped with their
-    multiplicity ``m`` (partial aggregation copes with a hot group). Each
-    distinct row contributes ``floor(fraction * m)`` copies; the remaining
-    quota goes to distinct rows with a fractional share, chosen by a seeded
-    hash of the row. Copies are re-expanded in chunks of at most ``chunk``
-    rows, spread over partitions, so a large group is not emitted by one task.
+    The first scan counts the rows of each digest, so only digests are shuffled, and
+    finds the largest digest in the sample. The second scan compares each row's digest
+    with it and keeps the row where it stands.
+
+    Identical rows are interchangeable. Of ``m`` of them ``floor(fraction * m)`` are
+    taken, and one more if their digest is among the smallest. Their digests are
+    broadcast up to ``broadcast_rows`` and joined by a shuffle beyond. The copies taken
+    are made from one row, in chunks of at most ``chunk``, spread over partitions, so
+    that no task emits a large group. ``df`` must give the same rows when read again.
     """
-    cols = df.columns
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m")).cache()
-    base = F.floor(F.lit(float(fraction)) * F.col("_m")).cast("long")
-    frac = F.lit(float(fraction)) * F.col("_m") - base
-    with_base = grouped.withColumn("_base", base).withColumn("_frac", frac)
-    totals = with_base.agg(F.sum("_m").alias("n"), F.sum("_base").alias("b")).first()
-    n, base_total = totals["n"] or 0, totals["b"] or 0
-    target = round_half_even(fraction * n)
-    extra = target - base_total
-    candidates = (with_base.filter(F.col("_frac") > 0)
-                  .withColumn("_h", seeded_hash(seed, *[F.col(c) for c in cols]))
-                  .withColumn("_t", F.to_json(F.struct(*cols))))
-    marked = mark_lowest(candidates, int(extra), "_h", ["_t"], flag="_extra") if extra > 0 \
-        else candidates.withColumn("_extra", F.lit(False))
-    extras = marked.select(*cols, "_base", "_extra")
-    no_frac = with_base.filter(~(F.col("_frac") > 0)).select(*cols, "_base",
-                                                              F.lit(False).alias("_extra"))
-    take = (extras.unionByName(no_frac)
-            .withColumn("_take", F.col("_base") + F.col("_extra").cast("long"))
-            .filter(F.col("_take") > 0))
+    if fraction >= 1:
+        return df
+    spark, cols, key = df.sparkSession, df.columns, ["_h", "_h2"]
+    share = F.lit(float(fraction)) * F.col("_m")
+    path = new_work_path(spark, "row-digests")
+    (_row_digests(df, seed).groupBy(*key).agg(F.count(F.lit(1)).alias("_m"))
+     .withColumn("_base", F.floor(share).cast("long")).write.parquet(path))
+    digests = spark.read.parquet(path)
+    totals = digests.agg(F.sum("_m").alias("n"), F.sum("_base").alias("base"),
+                         F.count_if(F.col("_m") > 1).alias("repeated")).first()
+    extra = round_half_even(fraction * (totals["n"] or 0)) - (totals["base"] or 0)
+    last = None
+    if extra > 0:
+        marked = mark_lowest(digests.filter(share > F.col("_base")), extra, "_h", ["_h2"], flag="_extra")
+        last = marked.filter("_extra").agg(F.max(F.struct(*key)).alias("last")).first()["last"]
+    chosen = F.lit(False) if last is None else F.struct(*key) <= F.struct(F.lit(last["_h"]), F.lit(last["_h2"]))
+    rows = _row_digests(df, seed)
+    if not totals["repeated"]:
+        return rows.filter(chosen).select(*cols)
+
+    repeated = digests.filter(F.col("_m") > 1).select(
+        *key, (F.col("_base") + (chosen & (share > F.col("_base"))).cast("long")).alias("_take"))
+    if totals["repeated"] <= broadcast_rows:
+        repeated = F.broadcast(repeated)
+    single = rows.filter(chosen).join(repeated, key, "left_anti")
     n_chunks = F.ceil(F.col("_take") / F.lit(chunk))
-    chunked = (take.withColumn("_c", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1)))
-               .withColumn("_len", F.least(F.lit(chunk).cast("long"),
-                                           F.col("_take") - F.col("_c") * F.lit(chunk))))
-    spread = chunked.repartition(F.col("_c"), *[F.col(c) for c in cols])
-    return (spread.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_len"))))
-            .select(*cols))
+    chunks = (rows.join(repeated.filter(F.col("_take") > 0), key)
+              .groupBy(*key, "_take").agg(F.first(F.struct(*cols)).alias("_row"))
+              .withColumn("_c", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1)))
+              .withColumn("_len", F.least(F.lit(chunk).cast("long"), F.col("_take") - F.col("_c") * F.lit(chunk))))
+    copies = (chunks.repartition("_c", *key)
+              .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_len")))).select("_row.*"))
+    return single.select(*cols).unionByName(copies)
 
 
 def quota_split(keys: DataFrame, fraction: float, seed: int, key_cols: list[str],

@@ -39,6 +39,26 @@ def test_sample_hot_group(spark):
     assert sum(counts.values()) == 900 and counts["hot"] <= 3000
 
 
+def test_sample_shuffles_no_whole_rows(spark):
+    df = spark.range(3000).withColumn("text", F.repeat(F.col("id").cast("string"), F.lit(50)))
+    sample = sample_fraction(df, 0.1, 42)
+    assert sample.count() == 300 and sample.distinct().count() == 300
+    assert "Exchange" not in sample._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sample_tells_rows_apart_that_differ_in_where_the_null_is(spark):
+    df = spark.createDataFrame([("a", None), (None, "a")] * 50 + [(None, None)] * 10, "x string, y string")
+    counts = {(r["x"], r["y"]): r["count"] for r in sample_fraction(df, 0.5, 1).groupBy("x", "y").count().collect()}
+    assert counts == {("a", None): 25, (None, "a"): 25, (None, None): 5}
+    joined = sample_fraction(df, 0.5, 1, broadcast_rows=0)
+    assert joined.count() == 55
+
+
+def test_sample_of_nothing(spark):
+    df = spark.createDataFrame([], "x string")
+    assert sample_fraction(df, 0.5, 1).count() == 0 and sample_fraction(spark.range(9), 0.0, 1).count() == 0
+
+
 def test_mark_lowest_refines_and_is_exact(spark):
     df = spark.range(20_000).withColumn("_h", seeded_hash(1, "id"))
     marked = mark_lowest(df, 1234, "_h", ["id"], bucket_bits=4, max_boundary_rows=100)
