@@ -4,7 +4,8 @@ Documents that score badly go first, then near copies and documents that hold
 benchmark items. What is left is mixed to target weights by source and dealt to
 shards. Each stage takes (spark, docs, data_dir), works on everything its
 predecessor kept and returns a table that is written before the next one starts, so
-a lost executor or a restart never costs more than one stage.
+a lost executor never costs more than one stage. Every run starts from the documents
+and writes to folders of its own.
 """
 
 from __future__ import annotations

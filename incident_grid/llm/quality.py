@@ -218,10 +218,10 @@ def learnable(labels: DataFrame) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality score of every document; from 0.7 on it counts as good."""
+    """Quality score of every document; from 0.7 on it counts as good. A document without id isn't held out."""
     docs = table(spark, data_dir, "documents")
     score = quality_score(docs, learnable(table(spark, data_dir, "labels")))
-    return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    return (docs.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int")))
 
 
