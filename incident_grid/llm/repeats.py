@@ -34,6 +34,8 @@ ANCHOR = 16
 SYMBOL = 5
 #: Small enough for a cell's arrays to stay in a processor's cache during the merge.
 CELL_PIECES = 2_000
+#: Parts in which pieces are grouped, one after the other, so that one part's shuffle files exist at a time.
+PARTS = 2
 #: Bytes of different pieces from which on a key is cut into single passages.
 CROWDED_BYTES = 1 << 20
 #: Passages of a piece that are cut out at a time.
@@ -228,7 +230,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         F.lit(0).alias("from"), F.col("length").alias("until"))).alias("spans"))
     keys = Stored(shared_keys(texts).join(copies, ["number", "text_hash"], "left_anti"), "keys-by-document", "zstd")
     release_shuffles(spark)
-    pieces = stored(cut_pieces(texts, keys.table), "pieces", "zstd")
+    pieces = Stored(cut_pieces(texts, keys.table), "pieces", "zstd")
     keys.discard()
     release_shuffles(spark)
 
@@ -239,9 +241,14 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         return pd.DataFrame({"key": cell["key"].to_numpy()[piece], "digest": cell["digest"].to_numpy()[piece],
                              "first": first[later], "until": until[later], "holder": holder[later]})
 
-    distinct = stored(pieces.groupBy("key", "digest", "piece")
-                      .agg(F.min("number").alias("low"), F.max("number").alias("high")), "distinct-pieces", "zstd")
-    release_shuffles(spark)
+    distinct = None
+    for part in range(PARTS):
+        grouped = stored(pieces.table.filter(F.pmod("key", F.lit(PARTS)) == part).groupBy("key", "digest", "piece")
+                         .agg(F.min("number").alias("low"), F.max("number").alias("high")), "distinct-pieces", "zstd")
+        distinct = grouped if distinct is None else distinct.unionByName(grouped)
+        release_shuffles(spark)
+    places = stored(pieces.table.drop("piece"), "places", "zstd")
+    pieces.discard()
     crowded = stored(distinct.groupBy("key").agg(F.sum(F.octet_length("piece")).alias("bytes"))
                      .filter(F.col("bytes") > CROWDED_BYTES).select("key"), "crowded-keys")
     # At most one key for every CROWDED_BYTES of pieces.
@@ -257,7 +264,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         resolve, "key bigint, digest bigint, first int, until int, holder bigint"), "runs")
     release_shuffles(spark)
     runs = found.join(crowded, "key", "left_anti").unionByName(runs_of_passages(passages, found))
-    return (pieces.select("number", "text_hash", "key", "digest", "from").join(runs, ["key", "digest"])
+    return (places.join(runs, ["key", "digest"])
             .filter("holder < number")
             .groupBy("number", "text_hash").agg(F.collect_list(F.struct(
                 (F.col("from") + F.col("first")).alias("from"),
