@@ -31,7 +31,7 @@ from incident_grid.session import ship_package
 LENGTH = 50
 ANCHOR = 16
 #: Bytes that one round of the merge adds; LENGTH is a multiple of it.
-SYMBOL = 5
+SYMBOL = 25
 #: Small enough for a cell's arrays to stay in a processor's cache during the merge.
 CELL_PIECES = 2_000
 #: Parts in which pieces are grouped, one after the other, so that one part's shuffle files exist at a time.
@@ -49,9 +49,10 @@ END = b"\xff"
 
 def words_at(data: np.ndarray) -> np.ndarray:
     """The eight bytes from every position on, as one integer in byte order."""
-    padded = np.concatenate([data, np.zeros(7, np.uint8)])
-    view = np.lib.stride_tricks.as_strided(padded, (len(data), 8), (1, 1))
-    return np.ascontiguousarray(view).view(">u8").ravel().astype(np.uint64)
+    words = np.concatenate([data, np.zeros(7, np.uint8)]).astype(np.uint64)
+    for width in (1, 2, 4):
+        words = words[:-width] << np.uint64(8 * width) | words[width:]
+    return words
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -75,20 +76,46 @@ def passage_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys[first].view(np.int64), first, np.append(first[1:], len(keys))
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """Positions in order of their values, non-negative 32-bit integers; equal ones keep their order.
+
+    A plain sort of value and position in one integer takes less than half the time of a stable one.
+    """
+    return np.sort(values.astype(np.int64) << 32 | np.arange(len(values))) & 0xFFFFFFFF
+
+
+def ranks(values: np.ndarray) -> np.ndarray:
+    """The number of different smaller values, for every value."""
+    order = np.argsort(values)
+    ordered = values[order]
+    found = np.zeros(len(values), np.int32)
+    found[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+    return found
+
+
+def symbols_at(data: np.ndarray) -> np.ndarray:
+    """The rank of the SYMBOL bytes from every position on; each step joins two neighbouring stretches."""
+    symbols, width = ranks(words_at(data)), 8
+    while width < SYMBOL:
+        step = min(width, SYMBOL - width)
+        symbols = ranks(symbols.astype(np.int64) << 32 | np.roll(symbols, -step))
+        width += step
+    return symbols
+
+
 def sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
     """Positions of a shard in order of the LENGTH bytes that follow, given the symbol at each position."""
     before = np.roll(np.arange(len(symbols)), SYMBOL)
     order = np.arange(len(symbols))
     for _ in range(LENGTH // SYMBOL):
         order = before.take(order)
-        order = order.take(np.argsort(symbols.take(order), kind="stable"))
+        order = order.take(stable_order(symbols.take(order)))
     return order
 
 
 def merged_suffixes(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Positions in ``data`` in order of their next LENGTH bytes, from the transforms of the shards between ``edges``."""
-    symbols = np.unique(words_at(data) >> np.uint64(64 - 8 * SYMBOL), return_inverse=True)[1]
-    symbols = symbols.astype(np.min_scalar_type(int(symbols.max())))
+    symbols = symbols_at(data)
     transform, step_back, position = [], [], []
     for start, end in zip(edges, edges[1:]):
         shard = symbols[start:end]
@@ -101,7 +128,7 @@ def merged_suffixes(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     transform, step_back = np.concatenate(transform), np.concatenate(step_back)
     rows = np.arange(len(data))
     for _ in range(LENGTH // SYMBOL):
-        rows = step_back.take(rows.take(np.argsort(transform.take(rows), kind="stable")))
+        rows = step_back.take(rows.take(stable_order(transform.take(rows))))
     return np.concatenate(position)[rows]
 
 

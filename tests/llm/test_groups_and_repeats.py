@@ -143,6 +143,14 @@ def test_merged_transforms_order_all_suffixes():
     assert full == sorted(full)
 
 
+def test_symbols_rank_long_stretches():
+    data = np.random.default_rng(6).integers(97, 99, 500).astype(np.uint8)
+    stretches = [data[i:i + repeats.SYMBOL].tobytes() for i in range(len(data) - repeats.SYMBOL)]
+    symbols = repeats.symbols_at(data)[:len(stretches)].tolist()
+    assert repeats.SYMBOL == 25 and len(set(symbols)) == len(set(stretches))
+    assert [stretch for _, stretch in sorted(zip(symbols, stretches))] == sorted(stretches)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     assert near_duplicate_groups(empty).count() == 0
