@@ -21,6 +21,8 @@ from incident_grid.sources.tables import INCIDENTS
 RAW_COLUMNS = [f.name for f in INCIDENTS.fields]
 CLEAN_COLUMNS = ["incident_id", "month", "reported_by", "falls_within", "lon", "lat", "location", "area_code",
                  "area_name", "category", "outcome", "context", "source_file", "file_month", "is_late"]
+#: Tasks, and so files of a batch, among which the rows of one month are dealt.
+MONTH_SLICES = 8
 
 
 def file_headers(spark: SparkSession, root: str) -> dict[str, list[str]]:
@@ -90,6 +92,16 @@ def row_digest(cols: list[str]) -> Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
 
 
+def distinct_by_month(rows: DataFrame) -> DataFrame:
+    """Distinct rows, those of one month in MONTH_SLICES tasks at most.
+
+    Equal rows have the same month and slice. So the shuffle that brings them together
+    also deals them out for a table with a folder for each month.
+    """
+    keys = {"_folder": parse_month("month"), "_slice": F.pmod(F.xxhash64(*rows.columns), F.lit(MONTH_SLICES))}
+    return rows.withColumns(keys).repartition(*keys).distinct().drop(*keys)
+
+
 def classify_incidents(raw: DataFrame) -> DataFrame:
     """Distinct raw rows, typed, with their digest and a quarantine reason (null when valid).
 
@@ -98,8 +110,8 @@ def classify_incidents(raw: DataFrame) -> DataFrame:
     """
     number = {c: F.coalesce(F.col(c).cast("string").try_cast("double").cast("string"), F.col(c).cast("string"))
               for c in ("lon", "lat")}
-    distinct = empty_to_null(raw.select(*RAW_COLUMNS).withColumns(number)).distinct().withColumn("row_digest", row_digest(RAW_COLUMNS))
-    return typed_incidents(distinct)
+    distinct = distinct_by_month(empty_to_null(raw.select(*RAW_COLUMNS).withColumns(number)))
+    return typed_incidents(distinct.withColumn("row_digest", row_digest(RAW_COLUMNS)))
 
 
 def split_classified(typed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -20,6 +20,9 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, path: str, partition_
                     key: str = "row_digest") -> None:
     """Append rows whose key is not yet in the table at ``path``; nothing is ever deleted.
 
+    Batches should come with the rows of each partition in a few tasks; every task
+    writes a file for each partition that it has rows of.
+
     The check reads only the partitions present in the batch (partition
     pruning), and running the same batch again appends nothing, which makes
     re-runs and replayed stream batches leave the table unchanged.
@@ -30,12 +33,7 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, path: str, partition_
             values = [r[0] for r in batch.select(*partition_by).distinct().collect()]
             existing = existing.filter(F.col(partition_by[0]).isin(values))
         batch = batch.join(existing.select(key), key, "left_anti")
-    if partition_by:
-        # Rebalance by the partition columns: adaptive execution packs small
-        # partitions together and splits large ones, so each output partition
-        # gets a few well-sized files however skewed the months are.
-        batch = batch.hint("rebalance", *partition_by)
-    writer = batch.write.mode("append")
+    writer = batch.write.mode("append").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -150,3 +150,13 @@ def test_typed_and_text_rows_share_their_digest(spark):
     typed = text.withColumn("lon", F.col("lon").cast("double")).withColumn("lat", F.col("lat").cast("double"))
     digests = [INC.clean_incidents(rows)[0].first()["row_digest"] for rows in (text, typed)]
     assert digests[0] == digests[1]
+
+
+def test_distinct_rows_are_dealt_by_month(spark, capsys):
+    made = [_row(i, month) for i in range(9) for month in ("2022-03", "2022-03-01", "2022-04", "none")]
+    rows = spark.createDataFrame([[row[c] or None for c in COLS] for row in made], ", ".join(f"{c} string" for c in COLS))
+    found = INC.distinct_by_month(rows.union(rows))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "hashpartitioning(_folder" in plan
+    assert sorted(map(str, found.collect())) == sorted({str(row) for row in rows.collect()})
