@@ -27,13 +27,22 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, path: str, partition_
     pruning), and running the same batch again appends nothing, which makes
     re-runs and replayed stream batches leave the table unchanged.
     """
+    shared = None
     if table_exists(spark, path):
         existing = spark.read.parquet(path)
         if partition_by:
             values = [r[0] for r in batch.select(*partition_by).distinct().collect()]
             existing = existing.filter(F.col(partition_by[0]).isin(values))
-        batch = batch.join(existing.select(key), key, "left_anti")
+        # Only hashes of keys are shuffled to see which may be there already. Mostly they are
+        # few or none, so that whole rows stay where they are.
+        code = F.xxhash64(key).alias("code")
+        shared = existing.select(code).join(batch.select(code), "code", "left_semi").persist()
+        if shared.count():
+            known = existing.select(key, code).join(shared, "code", "left_semi")
+            batch = batch.join(known, key, "left_anti")
     writer = batch.write.mode("append").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if shared is not None:
+        shared.unpersist()

@@ -98,3 +98,17 @@ def test_the_earliest_version_of_a_request_counts_in_any_order(spark, tmp_path):
         scores = [(row.request_id, row.received_at, row.score) for row in read_scores(spark, table).collect()]
         assert sorted(scores) == sorted(expected)
         assert [(row.request_id, row.reason) for row in read_rejected(spark, table).collect()] == [("2", "bad_json")]
+
+
+def test_only_key_hashes_are_compared_for_new_rows(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "t")
+    rows = spark.range(20).select(F.sha2(F.col("id").cast("string"), 256).alias("row_digest"),
+                                  (F.col("id") % 3).alias("month"), F.col("id").alias("value"))
+    joined, join = [], type(rows).join
+    monkeypatch.setattr(type(rows), "join", lambda left, *args, **options: (
+        joined.append(left.columns), join(left, *args, **options))[1])
+    ST.append_new_rows(spark, rows.filter("value < 10"), path, ["month"])
+    ST.append_new_rows(spark, rows.filter("value >= 10 AND value < 15"), path, ["month"])
+    assert joined == [["code"]]
+    ST.append_new_rows(spark, rows.filter("value > 5"), path, ["month"])
+    assert sorted(row.value for row in spark.read.parquet(path).collect()) == list(range(20))
