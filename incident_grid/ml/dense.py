@@ -57,6 +57,12 @@ def first_weights(share: float, seed: int) -> Weights:
     return weights
 
 
+def shaped(flat: np.ndarray, like: Weights) -> Weights:
+    """Views of a flat vector in the shapes of the given weights."""
+    ends = np.cumsum([w.size for w in like])[:-1]
+    return [part.reshape(w.shape) for part, w in zip(np.split(flat, ends), like)]
+
+
 def activations(weights: Weights, x: np.ndarray) -> list[np.ndarray]:
     """The inputs of every layer and the output's log-odds."""
     layers = [x]
@@ -88,8 +94,9 @@ def run_epoch(rows: DataFrame, weights: Weights, share: float, rate: float = 1e-
     The gain is the mean difference in loss, less twice its standard error.
     """
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = [w.copy() for w in weights]
-        mean, square = [np.zeros_like(w) for w in own], [np.zeros_like(w) for w in own]
+        # All weights are steps of one vector, which takes far fewer calls than one array for each layer.
+        flat = np.concatenate([w.ravel() for w in weights])
+        own, mean, square = shaped(flat, weights), np.zeros_like(flat), np.zeros_like(flat)
         step, trained, held, gain, squares = 0, 0, 0, 0.0, 0.0
         for batch in batches:
             x = batch.column("scaled").flatten().to_numpy().reshape(-1, LAYERS[0])
@@ -101,11 +108,10 @@ def run_epoch(rows: DataFrame, weights: Weights, share: float, rate: float = 1e-
             trained += len(y)
             for start in range(0, len(y), BATCH):
                 step += 1
-                for i, g in enumerate(gradients(own, x[start:start + BATCH], y[start:start + BATCH])):
-                    mean[i] += 0.1 * (g - mean[i])
-                    square[i] += 0.001 * (g * g - square[i])
-                    own[i] -= rate * (mean[i] / (1 - 0.9 ** step)) / (np.sqrt(square[i] / (1 - 0.999 ** step)) + 1e-8)
-        flat = np.concatenate([w.ravel() for w in own])
+                g = np.concatenate([part.ravel() for part in gradients(own, x[start:start + BATCH], y[start:start + BATCH])])
+                mean += 0.1 * (g - mean)
+                square += 0.001 * (g * g - square)
+                flat -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
         yield pa.RecordBatch.from_pylist([{"weights": flat.tolist(), "trained": trained, "held": held, "gain": gain,
                                            "squares": squares}])
 
@@ -114,8 +120,7 @@ def run_epoch(rows: DataFrame, weights: Weights, share: float, rate: float = 1e-
         train, "weights array<double>, trained bigint, held bigint, gain double, squares double").collect()
     total = sum(row.trained for row in done)
     flat = sum(np.array(row.weights) * (row.trained / max(total, 1)) for row in done)
-    ends = np.cumsum([w.size for w in weights])[:-1]
-    after = [part.reshape(w.shape) for part, w in zip(np.split(flat, ends), weights)]
+    after = shaped(flat, weights)
     held = max(sum(row.held for row in done), 1)
     gain = sum(row.gain for row in done) / held
     return after, gain - 2 * math.sqrt(max(sum(row.squares for row in done) / held - gain ** 2, 0) / held)

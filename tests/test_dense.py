@@ -48,3 +48,12 @@ def test_labels_without_pattern_are_no_worse_than_their_share(spark):
 def test_one_class_is_an_error(spark):
     with pytest.raises(ValueError):
         dense.fit_dense(dense.split_rows(rows(spark, F.lit(0))))
+
+
+def test_layers_are_views_of_one_vector():
+    weights = dense.first_weights(0.3, 1)
+    flat = np.concatenate([w.ravel() for w in weights])
+    layers = dense.shaped(flat, weights)
+    assert all((layer == w).all() for layer, w in zip(layers, weights, strict=True))
+    flat += 1
+    assert all((layer == w + 1).all() for layer, w in zip(layers, weights, strict=True))
