@@ -1,9 +1,13 @@
 """Trees and forests, and the side-by-side comparisons of models."""
 
+from threading import Barrier
+
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from incident_grid.jobs import models
+from incident_grid.ml import models as fits
 from incident_grid.ml.models import fit_regressor, regress
 
 
@@ -36,3 +40,34 @@ def test_comparisons_measure_each_model_on_the_same_rows(spark, small_dir, monke
         F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("share")).collect()}
     assert {name: row.accuracy for name, row in classifiers.items()} == pytest.approx(right)
     assert {row.test_rows for row in classifiers.values()} == {row.test_rows for row in regressors.values()}
+
+
+def test_classifiers_are_fitted_at_the_same_time(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "a", 2.0, 2.0), (2, "a", 3.0, 2.0)],
+                                 "grid_index long, area_code string, label double, prediction double")
+    together = Barrier(3, timeout=60)
+
+    def predictions(split, kind):
+        together.wait()
+        return rows, None
+    monkeypatch.setattr(models, "frame_split", lambda *args: rows)
+    monkeypatch.setattr(fits, "classifier_predictions", predictions)
+    found = models.compare_classifiers(spark, "").collect()
+    assert [(row.model, row.accuracy, row.test_rows) for row in found] == [(m, 0.5, 2) for m in ("logistic", "tree", "forest")]
+
+
+def test_many_scores_of_a_logistic_fit_are_shared_by_tasks(spark, monkeypatch):
+    frame = spark.range(60).coalesce(1).select(
+        F.col("id").alias("grid_index"), F.lit("a").alias("area_code"), F.make_date(F.lit(2022), F.lit(1), F.lit(1)).alias("month"),
+        F.array(F.col("id").cast("double")).alias("features"), F.floor(F.col("id") / 30).cast("double").alias("label"),
+        F.lit("train").alias("split"))
+    tasks, fit = [], LogisticRegression._fit
+
+    def watched(self, dataset):
+        tasks.append(dataset.rdd.getNumPartitions())
+        return fit(self, dataset)
+    monkeypatch.setattr(LogisticRegression, "_fit", watched)
+    fits.fit_classifier(frame, "logistic")
+    monkeypatch.setattr(fits, "TASK_SCORES", 60)
+    fits.fit_classifier(frame, "logistic")
+    assert tasks == [1, 2]
