@@ -32,8 +32,12 @@ LENGTH = 50
 ANCHOR = 16
 #: Bytes that one round of the merge adds; LENGTH is a multiple of it.
 SYMBOL = 25
-#: Small enough for a cell's arrays to stay in a processor's cache during the merge.
-CELL_PIECES = 2_000
+#: Small enough for a cell's arrays to stay in a processor's cache during the merge, and mostly for 16-bit symbols.
+CELL_PIECES = 900
+#: Cells that a Python worker is given at a time.
+CELLS_AT_ONCE = 8
+#: Bytes of text whose passage keys are compared in one group.
+KEY_PART_BYTES = 1 << 22
 #: Parts in which pieces are grouped, one after the other, so that one part's shuffle files exist at a time.
 PARTS = 2
 #: Bytes of different pieces from which on a key is cut into single passages.
@@ -79,15 +83,25 @@ def passage_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def stable_order(values: np.ndarray) -> np.ndarray:
     """Positions in order of their values, non-negative 32-bit integers; equal ones keep their order.
 
-    A plain sort of value and position in one integer takes less than half the time of a stable one.
+    A plain sort of value and position in one integer takes less than half the time of a stable one,
+    but for 16-bit values, which NumPy sorts by counting.
     """
+    if values.dtype == np.uint16:
+        return np.argsort(values, kind="stable")
     return np.sort(values.astype(np.int64) << 32 | np.arange(len(values))) & 0xFFFFFFFF
 
 
-def ranks(values: np.ndarray) -> np.ndarray:
-    """The number of different smaller values, for every value."""
-    order = np.argsort(values)
-    ordered = values[order]
+def ranks(values: np.ndarray, bits: int) -> np.ndarray:
+    """The number of different smaller values, for every value; values have at most so many bits."""
+    place = np.uint64(len(values).bit_length())
+    if bits + int(place) <= 64:
+        # Value and position in one integer, which a plain sort orders fastest.
+        ordered = np.sort(values.astype(np.uint64) << place | np.arange(len(values), dtype=np.uint64))
+        order = (ordered & ((np.uint64(1) << place) - np.uint64(1))).view(np.int64)
+        ordered >>= place
+    else:
+        order = np.argsort(values)
+        ordered = values[order]
     found = np.zeros(len(values), np.int32)
     found[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
     return found
@@ -95,12 +109,13 @@ def ranks(values: np.ndarray) -> np.ndarray:
 
 def symbols_at(data: np.ndarray) -> np.ndarray:
     """The rank of the SYMBOL bytes from every position on; each step joins two neighbouring stretches."""
-    symbols, width = ranks(words_at(data)), 8
+    symbols, width = ranks(words_at(data) >> np.uint64(24), 40), 5
+    bits = len(data).bit_length()
     while width < SYMBOL:
         step = min(width, SYMBOL - width)
-        symbols = ranks(symbols.astype(np.int64) << 32 | np.roll(symbols, -step))
+        symbols = ranks(symbols.astype(np.int64) << bits | np.roll(symbols, -step), 2 * bits)
         width += step
-    return symbols
+    return symbols.astype(np.uint16) if symbols.max() < 1 << 16 else symbols
 
 
 def sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
@@ -172,21 +187,39 @@ def release_shuffles(spark: SparkSession) -> None:
 
 
 def shared_keys(texts: DataFrame) -> DataFrame:
-    """(number, text_hash, key) of the passage keys of each document that a different text has too."""
+    """(number, text_hash, key) of the passage keys of each document that a different text has too.
 
-    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Keys are dealt to parts as packed integers, since a row for each would take longer than finding them.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // KEY_PART_BYTES + 1
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in small_batches(batches):
             found = [np.unique(passage_runs(text.encode())[0]) for text in batch["text"]]
-            if sum(map(len, found)):
-                rows = np.repeat(np.arange(len(found)), list(map(len, found)))
-                yield pd.DataFrame({"number": batch["number"].to_numpy()[rows],
-                                    "text_hash": batch["text_hash"].to_numpy()[rows], "key": np.concatenate(found)})
-
-    found = texts.mapInPandas(keys, "number bigint, text_hash bigint, key bigint")
-    several = stored(found.groupBy("key").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high"))
-                     .filter("low < high").select("key"), "shared-keys")
-    release_shuffles(texts.sparkSession)
-    return found.join(several, "key", "left_semi")
+            keys = np.concatenate(found)
+            if len(keys):
+                part = (keys % parts).astype(np.min_scalar_type(parts))
+                order = np.argsort(part, kind="stable")
+                part, rows = part[order], np.repeat(np.arange(len(found)), list(map(len, found)))[order]
+                edges = np.append(0, np.flatnonzero(part[1:] != part[:-1]) + 1)
+                bounds = list(zip(edges.tolist(), [*edges[1:].tolist(), len(part)]))
+                columns = {"number": batch["number"].to_numpy()[rows], "text_hash": batch["text_hash"].to_numpy()[rows],
+                           "key": keys[order]}
+                yield pd.DataFrame({"part": part[edges].astype(np.int64)} | {
+                    name: [values[a:b].tobytes() for a, b in bounds] for name, values in columns.items()})
+
+    def share(part: pd.DataFrame) -> pd.DataFrame:
+        number, text_hash, key = (np.frombuffer(b"".join(part[name]), np.int64) for name in ("number", "text_hash", "key"))
+        order = np.argsort(key)
+        number, text_hash, key = number[order], text_hash[order], key[order]
+        first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        several = np.minimum.reduceat(text_hash, first) < np.maximum.reduceat(text_hash, first)
+        kept = np.repeat(several, np.diff(np.append(first, len(key))))
+        return pd.DataFrame({"number": number[kept], "text_hash": text_hash[kept], "key": key[kept]})
+
+    return (texts.mapInPandas(deal, "part bigint, number binary, text_hash binary, key binary")
+            .groupBy("part").applyInPandas(share, "number bigint, text_hash bigint, key bigint"))
 
 
 def cut_pieces(texts: DataFrame, keys: DataFrame) -> DataFrame:
@@ -261,7 +294,12 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     keys.discard()
     release_shuffles(spark)
 
-    def resolve(cell: pd.DataFrame) -> pd.DataFrame:
+    def resolve(cells: pd.DataFrame) -> pd.DataFrame:
+        cells = cells.sort_values("cell")
+        edges = np.flatnonzero(np.diff(cells["cell"], prepend=-1))
+        return pd.concat([resolve_cell(cells.iloc[a:b]) for a, b in zip(edges, np.append(edges[1:], len(cells)))])
+
+    def resolve_cell(cell: pd.DataFrame) -> pd.DataFrame:
         piece, first, until, holder = first_holders(cell["piece"].tolist(), cell["low"].to_numpy())
         later = holder < cell["high"].to_numpy()[piece]
         piece = piece[later]
@@ -287,7 +325,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     cells = F.lit(max(1, (distinct.count() + repeated.count()) // CELL_PIECES))
     indexed = (distinct.join(crowded, "key", "left_anti").withColumn("cell", F.pmod(F.xxhash64("key"), cells))
                .unionByName(repeated.withColumn("cell", F.pmod(F.xxhash64("key", "digest"), cells))))
-    found = stored(indexed.groupBy("cell").applyInPandas(
+    found = stored(indexed.groupBy(F.floor(F.col("cell") / CELLS_AT_ONCE)).applyInPandas(
         resolve, "key bigint, digest bigint, first int, until int, holder bigint"), "runs")
     release_shuffles(spark)
     runs = found.join(crowded, "key", "left_anti").unionByName(runs_of_passages(passages, found))

@@ -5,6 +5,7 @@ import hashlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from incident_grid.llm import repeats
 from incident_grid.llm.decontamination import clean_documents, leaked_items
@@ -115,6 +116,29 @@ def test_repeated_passages_go_to_the_byte(spark, rows):
                   for r in found) == removed_by_every_passage(rows)
 
 
+def test_shared_keys_come_from_every_part_and_travel_packed(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "KEY_PART_BYTES", 500)
+    words = made_up_text(5, 60)
+    texts = {1: words + made_up_text(6, 60), 2: made_up_text(7, 60) + words, 3: made_up_text(8, 80), 4: made_up_text(8, 80), 5: "short"}
+    keys = {n: set(repeats.passage_runs(text.encode())[0].tolist()) for n, text in texts.items()}
+    # Documents 3 and 4 are equal: what only they have is in no different text.
+    expected = {(n, key) for n in texts for key in keys[n] if any(key in keys[m] and texts[m] != texts[n] for m in texts)}
+    found = repeats.shared_keys(spark.createDataFrame([(n, text) for n, text in texts.items()], "number long, text string")
+                                .withColumn("text_hash", F.xxhash64("text")))
+    assert {(row.number, row.key) for row in found.collect()} == expected and len(expected) > 10
+    assert "Join" not in found._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("size", [300, 90_000])
+def test_symbols_order_positions_by_their_next_bytes(size):
+    data = np.random.default_rng(size).integers(97, 100 if size == 300 else 120, size).astype(np.uint8)
+    symbols, text = repeats.symbols_at(data), data.tobytes()
+    assert symbols.dtype == (np.uint16 if size == 300 else np.int32)
+    stretches = [text[i:i + repeats.SYMBOL] for i in range(size - repeats.SYMBOL)]
+    order = np.argsort(symbols[:len(stretches)], kind="stable")
+    assert [stretches[i] for i in order] == sorted(stretches)
+
+
 def test_a_common_passage_is_spread_over_cells(spark, monkeypatch):
     common = made_up_text(20, 40)
     texts = [made_up_text(100 + i, 12) + common + made_up_text(300 + i % 30, 12) for i in range(60)]
